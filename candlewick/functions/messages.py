@@ -80,6 +80,18 @@ def _is_blank(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
+def _parse_once(df: DataFrame, keep: list[str], value: str, parsed: Column) -> DataFrame:
+    """Parse each record once and expose the result as ``_m``, with ``_blank`` and ``_text``.
+
+    The parsed struct leaves through a one-element generator. Catalyst pushes a later filter on
+    decoded fields through projections by inlining them, which would re-run the JSON parser once per
+    field reference and below any repartition; it does not push such filters below a generator.
+    """
+    staged = df.select(*keep, _is_blank(F.col(value)).alias("_blank"),
+                       F.col(value).cast("string").alias("_text"), F.array(parsed).alias("_parsed"))
+    return staged.select(*keep, "_blank", "_text", F.explode_outer("_parsed").alias("_m"))
+
+
 def _not_one_object(text: Column, parsed: Column, fields: list[str]) -> Column:
     """Non-blank text that is not exactly one JSON object.
 
@@ -115,9 +127,8 @@ def decode_full(df: DataFrame, value: str = "value", keep: list[str] | None = No
     keep = keep or []
     schema = message_schema()
     fields = [f.name for f in schema.fields]
-    text = F.col(value).cast("string")
-    parsed = F.from_json(text, _with_corrupt(schema), JSON_OPTIONS)
-    staged = df.select(*keep, _is_blank(F.col(value)).alias("_blank"), text.alias("_text"), parsed.alias("_m"))
+    parsed = F.from_json(F.col(value).cast("string"), _with_corrupt(schema), JSON_OPTIONS)
+    staged = _parse_once(df, keep, value, parsed)
     t, m = F.col("_text"), F.col("_m")
     staged = staged.withColumn("_bad", ~F.col("_blank") & _not_one_object(t, m, fields))
     usable = ~F.col("_blank") & ~F.col("_bad")
@@ -145,9 +156,8 @@ def decode_basic(df: DataFrame, value: str = "value", keep: list[str] | None = N
     keep = keep or []
     schema = basic_schema()
     fields = [f.name for f in schema.fields]
-    text = F.col(value).cast("string")
-    parsed = F.from_json(text, _with_corrupt(schema), JSON_OPTIONS)
-    staged = df.select(*keep, _is_blank(F.col(value)).alias("_blank"), text.alias("_text"), parsed.alias("_m"))
+    parsed = F.from_json(F.col(value).cast("string"), _with_corrupt(schema), JSON_OPTIONS)
+    staged = _parse_once(df, keep, value, parsed)
     t, m = F.col("_text"), F.col("_m")
     staged = staged.withColumn("_bad", ~F.col("_blank") & _not_one_object(t, m, fields))
     usable = ~F.col("_blank") & ~F.col("_bad")
@@ -179,9 +189,7 @@ def decode_demo(df: DataFrame, value: str = "value", keep: list[str] | None = No
     keep = keep or []
     schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("price", T.DoubleType()),
                            T.StructField(CORRUPT, T.StringType())])
-    text = F.col(value).cast("string")
-    staged = df.select(*keep, _is_blank(F.col(value)).alias("_blank"), text.alias("_text"),
-                       F.from_json(text, schema, JSON_OPTIONS).alias("_m"))
+    staged = _parse_once(df, keep, value, F.from_json(F.col(value).cast("string"), schema, JSON_OPTIONS))
     t, m = F.col("_text"), F.col("_m")
     price, quoted = _number_field(t, m, "price")
     qualifies = (

@@ -39,84 +39,79 @@ def forest_features(bars: DataFrame, keys: Keys = SYMBOL, lookback: int = 30, mi
     return staged.where(complete & ~zero_after_zero).select(*keys, "date", *FEATURES, "close")
 
 
-# ---- regression trees in NumPy -------------------------------------------------------------------
-
-def _best_split(x: np.ndarray, y: np.ndarray) -> tuple[int, float] | None:
-    """The (feature, threshold) with the lowest total squared error, or None if no split exists."""
-    n = x.shape[0]
-    order = np.argsort(x, axis=0, kind="stable")
-    xs = np.take_along_axis(x, order, axis=0)
-    valid = xs[1:] > xs[:-1]
-    if not valid.any():
-        return None
-    ys = y[order]
-    ls = np.cumsum(ys, axis=0)[:-1]
-    lq = np.cumsum(ys * ys, axis=0)[:-1]
-    total, total_sq = ys[:, 0].sum(), (ys[:, 0] ** 2).sum()
-    left_n = np.arange(1, n, dtype=float)[:, None]
-    rs, rq = total - ls, total_sq - lq
-    sse = (lq - ls * ls / left_n) + (rq - rs * rs / (n - left_n))
-    sse[~valid] = np.inf
-    # Column-major argmin: the first feature (in the caller's random order) wins a tie.
-    flat = int(np.argmin(sse.T))
-    j, i = divmod(flat, n - 1)
-    t = (xs[i, j] + xs[i + 1, j]) / 2.0
-    if t >= xs[i + 1, j]:
-        t = xs[i, j]
-    return j, t
-
-
-def _grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> list:
-    """A tree grown to purity, as a flat node list: ('leaf', value) or ('split', j, t, left, right)."""
-    nodes: list = []
-
-    def build(idx: np.ndarray) -> int:
-        ys = y[idx]
-        at = len(nodes)
-        if len(idx) < 2 or np.all(ys == ys[0]):
-            nodes.append(("leaf", float(ys.mean())))
-            return at
-        cols = rng.permutation(x.shape[1])
-        split = _best_split(x[idx][:, cols], ys)
-        if split is None:
-            nodes.append(("leaf", float(ys.mean())))
-            return at
-        j, t = int(cols[split[0]]), split[1]
-        nodes.append(None)
-        go_left = x[idx, j] <= t
-        if go_left.all() or not go_left.any():
-            nodes[at] = ("leaf", float(ys.mean()))
-            return at
-        left = build(idx[go_left])
-        right = build(idx[~go_left])
-        nodes[at] = ("split", j, t, left, right)
-        return at
-
-    build(np.arange(len(y)))
-    return nodes
-
-
-def _predict(nodes: list, x: np.ndarray) -> np.ndarray:
-    out = np.empty(len(x))
-    for r in range(len(x)):
-        i = 0
-        while nodes[i][0] == "split":
-            _, j, t, left, right = nodes[i]
-            i = left if x[r, j] <= t else right
-        out[r] = nodes[i][1]
-    return out
+# ---- regression forest in NumPy -------------------------------------------------------------------
+#
+# All trees of one series grow together, level by level. Bootstrap draws become per-tree row weights
+# (a row drawn twice weighs 2), and every training row is routed down every tree, so the in-sample
+# prediction of each tree falls out of the growth without a separate predict pass. At each level the
+# best split of every open node of every tree is found in one vectorised pass per feature, over
+# rows presorted once per feature.
+
+
+def _best_splits(w: np.ndarray, y: np.ndarray, orders: np.ndarray, sorted_x: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best split of every node (row of ``w``) over all features at once.
+
+    Minimising the children's weighted squared error equals maximising
+    sum_left(w*y)^2 / w_left + sum_right(w*y)^2 / w_right, because the node's total of w*y^2 is fixed.
+    Returns (gain, feature, position in that feature's sorted order); gain is -inf when no split
+    separates two distinct values. Ties go to the first feature in ``orders``.
+    """
+    a, (k, n) = w.shape[0], orders.shape
+    ws = w[:, orders]
+    cw = np.cumsum(ws, axis=2)[:, :, :-1]
+    cwy = np.cumsum(ws * y[orders], axis=2)[:, :, :-1]
+    tw = w.sum(1)[:, None, None]
+    twy = (w @ y)[:, None, None]
+    rw, rwy = tw - cw, twy - cwy
+    valid = (sorted_x[:, 1:] > sorted_x[:, :-1])[None] & (cw > 0) & (rw > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(valid, cwy * cwy / cw + rwy * rwy / rw, -np.inf).reshape(a, -1)
+    flat = np.argmax(gain, axis=1)
+    return gain[np.arange(a), flat], flat // (n - 1), flat % (n - 1)
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> np.ndarray:
-    """Bootstrap forest (all features per split, squared error, unlimited depth); in-sample predictions."""
+    """Bootstrap regression forest (all features at every split, squared error, grown until leaves are
+    pure or unsplittable); returns the forest's prediction for every training row."""
     rng = np.random.default_rng(seed)
-    n = len(y)
-    preds = np.zeros(n)
-    for _ in range(trees):
-        sample = rng.integers(0, n, n)
-        nodes = _grow(x[sample], y[sample], rng)
-        preds += _predict(nodes, x)
-    return preds / trees
+    n, k = x.shape
+    yc = y - y.mean()
+    orders = np.stack([np.argsort(x[:, j], kind="stable") for j in range(k)])
+    sorted_x = np.stack([x[orders[j], j] for j in range(k)])
+    draws = rng.integers(0, n, size=(trees, n))
+    weights = np.zeros((trees, n))
+    np.add.at(weights, (np.repeat(np.arange(trees), n), draws.ravel()), 1.0)
+    member = np.ones((trees, n), dtype=bool)
+    tree_of = np.arange(trees)
+    pred = np.zeros((trees, n))
+    while len(tree_of):
+        w = weights[tree_of] * member
+        inbag = w > 0
+        value = (w @ yc) / w.sum(1)
+        ymax = np.where(inbag, yc, -np.inf).max(1)
+        ymin = np.where(inbag, yc, np.inf).min(1)
+        perm = rng.permutation(k)
+        gain, pick, pos = _best_splits(w, yc, orders[perm], sorted_x[perm])
+        leaf = (inbag.sum(1) < 2) | (ymax == ymin) | ~np.isfinite(gain)
+        done = np.flatnonzero(leaf)
+        np.add.at(pred, tree_of[done], member[done] * value[done][:, None])
+        split = np.flatnonzero(~leaf)
+        if not len(split):
+            break
+        feature = perm[pick[split]]
+        xj = x.T[feature]
+        cut = sorted_x[feature, pos[split]][:, None]
+        inb = inbag[split]
+        left_max = np.where(inb & (xj <= cut), xj, -np.inf).max(1)
+        right_min = np.where(inb & (xj > cut), xj, np.inf).min(1)
+        threshold = (left_max + right_min) / 2.0
+        threshold = np.where(threshold >= right_min, left_max, threshold)[:, None]
+        goes_left = xj <= threshold
+        parent = member[split]
+        member = np.concatenate([parent & goes_left, parent & ~goes_left])
+        tree_of = np.concatenate([tree_of[split], tree_of[split]])
+    return pred.mean(0) + y.mean()
 
 
 def _series_seed(key_values: tuple) -> int:

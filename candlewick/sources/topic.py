@@ -23,12 +23,23 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None) -> DataFrame:
-    """All records of the topic, earliest to latest offset of every partition, as one batch."""
+def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
+               min_partitions: int | None = None) -> DataFrame:
+    """All records of the topic, earliest to latest offset of every partition, as one batch.
+
+    Decoding is CPU-bound per record, so the scan is kept at least ``min_partitions`` wide (default:
+    the cluster's default parallelism). Kafka splits offset ranges itself (``minPartitions``); a
+    landed copy with fewer splits than that is spread round-robin once. A large topic already has
+    far more splits than cores, so nothing is added there.
+    """
+    want = min_partitions or spark.sparkContext.defaultParallelism
     if kafka_options is not None:
-        return (spark.read.format("kafka").options(**kafka_options)
+        return (spark.read.format("kafka").options(**kafka_options).option("minPartitions", want)
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
-    return spark.read.parquet(path)
+    records = spark.read.parquet(path)
+    if records.rdd.getNumPartitions() < want:
+        records = records.repartition(want)
+    return records
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
