@@ -3,6 +3,7 @@ per-request analytics computed for every request at once."""
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from candlewick.operators import summary as SU
 from candlewick.operators.ordering import numbered
 from candlewick.operators.quality import listing_quality as listing_checks
 from candlewick.sources.tables import read_table
+from candlewick.sources.topic import publish_messages
+from candlewick.workspace import new_run_dir
 
 # ---- vendor payloads --------------------------------------------------------------------------
 
@@ -75,7 +78,7 @@ def request_ohlc_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  shown.alias("volume"))
 
 
-def request_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary metrics and labels of every analytics request over its newest days_to_show bars."""
     bars = _request_bars(spark, data_dir)
     summary = SU.with_labels(SU.price_summary(bars, F.col("days_to_show"), keys=("request_id", "symbol")))
@@ -84,6 +87,16 @@ def request_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                           "change_pct_label")
 
 
+def request_price_summary(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The analytics screen for every request: writes the payload error rows and the drawn bar series
+    beside the summaries, and returns the summaries."""
+    run_dir = run_dir or new_run_dir(spark, "request_price_summary")
+    payload_errors(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/payload_errors")
+    request_ohlc_series(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/ohlc_series")
+    request_summaries(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/summaries")
+    return spark.read.parquet(f"{run_dir}/summaries")
+
+
 def request_forest_estimate(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """The forest estimate of every analytics request from the bars its payload returned."""
     keys = ("request_id", "symbol")
@@ -124,8 +137,8 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(has_adj, "adj_close").otherwise("close").alias("price_source"), "close", "volume")
 
 
-def publish_history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every downloaded row as a JSON bar message for the topic (no deduplication)."""
+def history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded row as a JSON bar message (no deduplication)."""
     files = read_table(spark, data_dir, "history_files")
     day = F.col("date").cast("date")
     value = encode_bar(F.col("symbol"), day, F.col("open"), F.col("high"), F.col("low"), F.col("close"),
@@ -133,6 +146,19 @@ def publish_history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("download_id", day.alias("date"), "symbol", value.alias("value"))
 
 
+def publish_history_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None,
+                             kafka_options: dict | None = None) -> DataFrame:
+    """Publish every downloaded row to the bar topic and return the published messages.
+
+    Without Kafka settings the topic is a landed folder in this run's workspace.
+    """
+    messages = history_messages(spark, data_dir)
+    if kafka_options is None and topic_path is None:
+        topic_path = f"{new_run_dir(spark, 'publish_history_messages')}/topic"
+    publish_messages(messages, path=topic_path, kafka_options=kafka_options)
+    return messages
+
+
 def _download_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded rows as series keyed by download, with the completeness rule of the history screen:
     OHLCV present and not NaN, and adj_close too when the download has any adjusted close."""
@@ -148,13 +174,32 @@ def _download_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("_complete", ok)
 
 
-def request_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history screen's next-day linear forecast for every download, from its own bars."""
+def download_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(fits, forecasts) of the next-day linear model for every download, from its own bars."""
     keys = ("request_id", "symbol")
     series = _download_series(spark, data_dir)
     pairs = L.lag_lead_pairs(series, keys=keys, required=F.col("_complete"))
     split = L.chrono_split(pairs, keys=keys)
-    return L.linear_forecast(split, L.linear_fit(split, keys=keys), keys=keys)
+    fit = L.linear_fit(split, keys=keys)
+    return fit, L.linear_forecast(split, fit, keys=keys)
+
+
+def request_linear_forecast(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            kafka_options: dict | None = None) -> DataFrame:
+    """The history screen for every download: publishes the downloaded rows to the bar topic, writes
+    the chart series, stores each download's fitted model with this run, and returns the forecasts."""
+    run_dir = run_dir or new_run_dir(spark, "request_linear_forecast")
+    run_id = os.path.basename(run_dir)
+    publish_history_messages(spark, data_dir, topic_path=None if kafka_options else f"{run_dir}/topic",
+                             kafka_options=kafka_options)
+    chart_series(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/chart_series")
+    fit, forecasts = download_forecasts(spark, data_dir)
+    forecasts.write.mode("overwrite").parquet(f"{run_dir}/forecasts")
+    stored = spark.read.parquet(f"{run_dir}/forecasts")
+    (fit.join(stored.select("request_id", "r2"), "request_id")
+     .select("request_id", "symbol", F.lit(run_id).alias("run_id"), "slope", "intercept", "n_train", "r2")
+     .write.mode("append").parquet(f"{run_dir}/models"))
+    return stored
 
 
 # ---- listing -------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType([
@@ -59,3 +60,18 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_option
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def publish_messages(messages: DataFrame, path: str | None = None, kafka_options: dict | None = None,
+                     topic: str = "daily_bars") -> None:
+    """Write messages (``value`` bytes, keyed by ``symbol``) to the topic; returns once all are written.
+
+    Keying by symbol sends a symbol's bars to one partition, so they stay in order. Kafka's batch
+    writer returns after every record is acknowledged; offline the messages land as a Parquet folder
+    with the source's key/value/topic columns, appended like new records on a topic.
+    """
+    out = messages.select(F.col("symbol").cast("binary").alias("key"), F.col("value"), F.lit(topic).alias("topic"))
+    if kafka_options is not None:
+        out.write.format("kafka").options(**kafka_options).save()
+        return
+    out.write.mode("append").parquet(path)

@@ -62,7 +62,8 @@ def start_append_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = price_rows_of(batch, basic)
         if preview:
-            print(f"batch {batch_id}: schema {rows.schema.simpleString()}")
+            print(f"batch {batch_id}")
+            rows.printSchema()
             rows.show(5, truncate=False)
         rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
