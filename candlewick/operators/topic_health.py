@@ -40,15 +40,19 @@ def with_record_status(decoded: DataFrame) -> DataFrame:
 
 
 def duplicate_stats(keyed: DataFrame) -> DataFrame:
-    """Per symbol: keyed records, distinct bars, most copies of one bar, identical repeats, replay ratio."""
-    per_day = keyed.groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("copies"))
+    """Per symbol: keyed records, distinct bars, most copies of one bar, identical repeats, replay ratio.
+
+    Identical bytes decode to the same symbol and day, so identical copies are counted within each
+    (symbol, day) and the three levels form one aggregation chain over a single decode.
+    """
+    per_value = keyed.groupBy("symbol", "date", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_value.groupBy("symbol", "date").agg(
+        F.sum("n").alias("copies"), F.sum(F.col("n") - 1).alias("repeats"))
     per_symbol = per_day.groupBy("symbol").agg(
-        F.sum("copies").alias("records"), F.count(F.lit(1)).alias("bars"), F.max("copies").alias("max_copies"))
-    identical = (keyed.groupBy("symbol", "value").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("symbol").agg(F.sum(F.col("n") - 1).alias("identical_repeats")))
-    return per_symbol.join(identical, "symbol").select(
-        "symbol", "records", "bars", "max_copies", "identical_repeats",
-        (F.col("records") / F.col("bars")).alias("replay_ratio"))
+        F.sum("copies").alias("records"), F.count(F.lit(1)).alias("bars"), F.max("copies").alias("max_copies"),
+        F.sum("repeats").alias("identical_repeats"))
+    return per_symbol.select("symbol", "records", "bars", "max_copies", "identical_repeats",
+                             (F.col("records") / F.col("bars")).alias("replay_ratio"))
 
 
 def adj_close_revisions(keyed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from candlewick.operators import linear as L
 from candlewick.operators import quality as Q
 from candlewick.operators import series as S
 from candlewick.operators import summary as SU
+from candlewick.operators.regression import fit_least_squares, r2_score
 from candlewick.sources.tables import read_table
 from candlewick.workspace import new_run_dir
 
@@ -176,6 +177,25 @@ def regression_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.ols_five_features(forest_features(spark, data_dir))
 
 
+def pooled_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One least-squares model of the close on the five forest features over every symbol's training
+    rows (MLlib, normal equations), with its in-sample R² and row count: a market-wide baseline for
+    the per-symbol fits."""
+    rows = forest_features(spark, data_dir).cache()
+    try:
+        features = list(FO.FEATURES)
+        model = fit_least_squares(rows, features, "close")
+        r2 = r2_score(model, rows, features, "close")
+        coef = [float(c) for c in model.coefficients.toArray()]
+        n = model.summary.numInstances
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(float(model.intercept), *coef, float(r2), int(n))],
+        "intercept double, b_open double, b_high double, b_low double, b_volume double, b_ma_5 double, "
+        "r2 double, n bigint")
+
+
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: history span and gaps, and whether the linear model and the forest can be fitted."""
     bars = price_bars(spark, data_dir)

@@ -37,9 +37,15 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict
     if kafka_options is not None:
         return (spark.read.format("kafka").options(**kafka_options).option("minPartitions", want)
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
-    records = spark.read.parquet(path)
+    return spread(spark.read.parquet(path), want)
+
+
+def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Keep a batch of records at least ``min_partitions`` wide (default: the default parallelism)
+    before CPU-bound decoding; wider batches pass through untouched."""
+    want = min_partitions or records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < want:
-        records = records.repartition(want)
+        return records.repartition(want)
     return records
 
 

@@ -25,6 +25,7 @@ from candlewick.functions.messages import decode_basic, decode_full, to_table_co
 from candlewick.operators import bars as B
 from candlewick.operators import series as S
 from candlewick.operators import topic_health as H
+from candlewick.sources.topic import spread
 
 BUCKETS = 64
 
@@ -60,12 +61,13 @@ def start_append_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     With ``preview`` each batch's schema and first 5 rows are printed before it is written.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = price_rows_of(batch, basic)
         if preview:
+            # Decoded straight from the batch, so showing 5 rows decodes only the first few records.
+            sample = price_rows_of(batch, basic)
             print(f"batch {batch_id}")
-            rows.printSchema()
-            rows.show(5, truncate=False)
-        rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+            sample.printSchema()
+            sample.show(5, truncate=False)
+        price_rows_of(spread(batch), basic).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
@@ -94,7 +96,7 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
     keyed bar go to the quarantine table. With ``trend_dir``, refresh the touched symbols' trends."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = H.with_record_status(B.decoded_topic(batch)).persist()
+        status = H.with_record_status(B.decoded_topic(spread(batch))).persist()
         try:
             winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket())
             winners.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/delta/batch={batch_id}")
