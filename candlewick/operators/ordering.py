@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.workspace import shared_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -16,6 +18,7 @@ def numbered(df: DataFrame, order_col: str, name: str) -> DataFrame:
     then each partition's offset comes from a per-partition count (one row per partition, so the
     offsets table is bounded by the partition count and is broadcast).
     """
+    shared_root(df.sparkSession)
     ordered = df.orderBy(order_col).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftrightunsigned("_id", _LOCAL_BITS)
     local = F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)
@@ -25,5 +28,4 @@ def numbered(df: DataFrame, order_col: str, name: str) -> DataFrame:
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     out = staged.join(F.broadcast(offsets), "_part")
     position = (F.col("_offset") + F.col("_local") + 1).cast("int")
-    cols = [c for c in df.columns]
-    return out.select(position.alias(name), *cols)
+    return out.select(position.alias(name), *df.columns)

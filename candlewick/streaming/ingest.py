@@ -90,10 +90,29 @@ def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> Dat
 # ---- upsert --------------------------------------------------------------------------------------
 
 
+def _committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, trend_dir: str | None = None,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False, compact_every: int = 10) -> StreamingQuery:
     """Merge each batch into the bar table by (symbol, day), newest record winning; records that give no
-    keyed bar go to the quarantine table. With ``trend_dir``, refresh the touched symbols' trends."""
+    keyed bar go to the quarantine table. With ``trend_dir``, refresh the touched symbols' trends.
+
+    Every ``compact_every`` batches the resolved table (and trend table) is written as a snapshot, so
+    readers merge one snapshot with the few deltas after it instead of every delta ever written.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         status = H.with_record_status(B.decoded_topic(spread(batch))).persist()
@@ -107,7 +126,12 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
             delta = spark.read.parquet(f"{table_dir}/delta/batch={batch_id}")
             touched = delta.select("bucket", "symbol").distinct()
             bars = current_bars(spark, table_dir, with_bucket=True).join(touched, ["bucket", "symbol"], "left_semi")
-            S.trend_signals(bars).write.mode("overwrite").parquet(f"{trend_dir}/batch={batch_id}")
+            S.trend_signals(bars).write.mode("overwrite").parquet(f"{trend_dir}/batch/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = current_bars(spark, table_dir, with_bucket=True)
+            snapshot.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/base/upto={batch_id}")
+            if trend_dir:
+                current_trends(spark, trend_dir).write.mode("overwrite").parquet(f"{trend_dir}/base/upto={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
@@ -115,22 +139,32 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
 
 UPSERT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume",
                   "src_partition", "src_offset", "src_ts"]
+UPSERT_DDL = ("symbol string, date date, open double, high double, low double, close double, adj_close double, "
+              "volume bigint, src_partition int, src_offset bigint, src_ts timestamp")
 
 
 def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False) -> DataFrame:
-    """The bar table as of the last committed batch: per key, the newest record over all deltas."""
+    """The bar table as of the last committed batch: per key, the newest record over the latest
+    snapshot and the deltas written after it."""
+    snapshots = _committed_snapshots(spark, f"{table_dir}/base")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.option("basePath", f"{table_dir}/base/upto={upto}")
+                     .parquet(f"{table_dir}/base/upto={upto}"))
     deltas = _read_batches(spark, f"{table_dir}/delta")
-    if deltas is None:
-        return spark.createDataFrame([], "symbol string, date date, open double, high double, low double, "
-                                         "close double, adj_close double, volume bigint, src_partition int, "
-                                         "src_offset bigint, src_ts timestamp")
+    if deltas is not None:
+        parts.append(deltas.where(F.col("batch") > upto).drop("batch"))
+    if not parts:
+        empty = spark.createDataFrame([], UPSERT_DDL)
+        return empty.withColumn("bucket", _bucket()) if with_bucket else empty
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     keys = ["bucket", "symbol", "date"] if with_bucket else ["symbol", "date"]
     newest = F.max(F.struct("src_ts", "src_partition", "src_offset", *B.BAR_COLUMNS)).alias("w")
-    out = deltas.groupBy(*keys).agg(newest).select(
+    return rows.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"w.{c}").alias(c) for c in B.BAR_COLUMNS],
         F.col("w.src_partition").alias("src_partition"), F.col("w.src_offset").alias("src_offset"),
         F.col("w.src_ts").alias("src_ts"))
-    return out
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -139,9 +173,18 @@ def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def current_trends(spark: SparkSession, trend_dir: str) -> DataFrame:
-    """Trend rows of every symbol from the latest batch that refreshed it."""
-    trends = _read_batches(spark, trend_dir)
-    if trends is None:
+    """Trend rows of every symbol from the latest batch that refreshed it (snapshot plus later batches)."""
+    snapshots = _committed_snapshots(spark, f"{trend_dir}/base")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{trend_dir}/base/upto={upto}").withColumn("batch", F.lit(upto)))
+    batches = _read_batches(spark, f"{trend_dir}/batch")
+    if batches is not None:
+        parts.append(batches.where(F.col("batch") > upto))
+    if not parts:
         return spark.createDataFrame([], "symbol string, date date, close double, trend string")
+    trends = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    trends = trends.select("symbol", "date", "close", "trend", F.col("batch").cast("long").alias("batch"))
     latest = trends.groupBy("symbol").agg(F.max("batch").alias("batch"))
     return trends.join(latest, ["symbol", "batch"]).select("symbol", "date", "close", "trend")

@@ -82,13 +82,14 @@ def test_upsert_and_trend_refresh_equal_batch(spark, sf001, staged_topic):
     table, ckpt, trends = os.path.join(run, "bars"), os.path.join(run, "ckpt"), os.path.join(run, "trends")
     _land(staging, landing, names[:1])
     q = I.start_bar_upsert(read_topic_stream(spark, landing, max_files_per_trigger=1), table, ckpt,
-                           trend_dir=trends, available_now=True)
+                           trend_dir=trends, available_now=True, compact_every=2)
     q.awaitTermination()
     _land(staging, landing, names[1:])
     _drop_last_commit(ckpt)
     q = I.start_bar_upsert(read_topic_stream(spark, landing, max_files_per_trigger=1), table, ckpt,
-                           trend_dir=trends, available_now=True)
+                           trend_dir=trends, available_now=True, compact_every=2)
     q.awaitTermination()
+    assert os.path.isdir(os.path.join(table, "base", "upto=1")) and os.path.isdir(os.path.join(table, "base", "upto=3"))
     batch_bars = T.topic_bars(spark, sf001)
     assert _multiset(I.current_bars(spark, table)) == _multiset(batch_bars.select(*I.UPSERT_COLUMNS))
     assert _multiset(I.current_trends(spark, trends)) == _multiset(S.trend_signals(batch_bars))
