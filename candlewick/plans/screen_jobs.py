@@ -21,14 +21,16 @@ from candlewick.operators import summary as SU
 from candlewick.operators.ordering import numbered
 from candlewick.operators.quality import listing_quality as listing_checks
 from candlewick.sources.tables import read_table
-from candlewick.sources.topic import publish_messages
+from candlewick.sources.topic import publish_messages, spread
 from candlewick.workspace import new_run_dir
 
 # ---- vendor payloads --------------------------------------------------------------------------
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_payloads(read_table(spark, data_dir, "daily_payloads"))
+    """Payload rows with their classification and parsed series; parsing large bodies is CPU-bound,
+    so a narrow scan is spread first."""
+    return classify_payloads(spread(read_table(spark, data_dir, "daily_payloads")))
 
 
 def payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +38,13 @@ def payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_payload_bars(_classified(spark, data_dir))
 
 
+def errors_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind").isNotNull()).select("request_id", "symbol", "requested_at", "kind", "note")
+
+
 def payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payload that yields no bars, with the kind of failure and the vendor's note."""
-    return _classified(spark, data_dir).where(F.col("kind").isNotNull()).select(
-        "request_id", "symbol", "requested_at", "kind", "note")
+    return errors_of(_classified(spark, data_dir))
 
 
 def _analytics_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +69,26 @@ def payload_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.latest_payload_bars(explode_payload_bars(_classified(spark, data_dir), keep=["requested_at"]))
 
 
-def _request_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def _request_bars(spark: SparkSession, data_dir: str, classified: DataFrame | None = None) -> DataFrame:
     """Each analytics request's newest days_to_show payload bars, keyed by request_id."""
+    classified = classified if classified is not None else _classified(spark, data_dir)
     requests = _analytics_requests(spark, data_dir).select("request_id", "days_to_show", "show_volume")
-    bars = explode_payload_bars(_classified(spark, data_dir)).join(requests, "request_id")
+    bars = explode_payload_bars(classified).join(requests, "request_id")
     return S.newest_n(bars, F.col("days_to_show"), keys=("request_id",))
 
 
+def ohlc_of(request_bars: DataFrame) -> DataFrame:
+    shown = F.when(F.coalesce(F.col("show_volume"), F.lit(False)), F.col("volume"))
+    return request_bars.select("request_id", "date", "open", "high", "low", "close", shown.alias("volume"))
+
+
 def request_ohlc_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars each analytics request draws; volume only when the request shows it."""
-    shown = F.when(F.coalesce(F.col("show_volume"), F.lit(False)), F.col("volume"))
-    return _request_bars(spark, data_dir).select("request_id", "date", "open", "high", "low", "close",
-                                                 shown.alias("volume"))
+    return ohlc_of(_request_bars(spark, data_dir))
 
 
-def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary metrics and labels of every analytics request over its newest days_to_show bars."""
-    bars = _request_bars(spark, data_dir)
-    summary = SU.with_labels(SU.price_summary(bars, F.col("days_to_show"), keys=("request_id", "symbol")))
+def summaries_of(request_bars: DataFrame) -> DataFrame:
+    summary = SU.with_labels(SU.price_summary(request_bars, F.col("days_to_show"), keys=("request_id", "symbol")))
     return summary.select("request_id", "symbol", "last_date", "last_close", "prev_close", "change",
                           "change_pct", "period_high", "period_low", "bars", "price_label", "change_label",
                           "change_pct_label")
@@ -89,11 +96,18 @@ def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_price_summary(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The analytics screen for every request: writes the payload error rows and the drawn bar series
-    beside the summaries, and returns the summaries."""
+    beside the summaries, and returns the summaries.
+
+    Payload bodies are parsed once: the classified payloads are written to the run folder and the
+    three outputs are derived from that table.
+    """
     run_dir = run_dir or new_run_dir(spark, "request_price_summary")
-    payload_errors(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/payload_errors")
-    request_ohlc_series(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/ohlc_series")
-    request_summaries(spark, data_dir).write.mode("overwrite").parquet(f"{run_dir}/summaries")
+    _classified(spark, data_dir).drop("body").write.mode("overwrite").parquet(f"{run_dir}/classified")
+    classified = spark.read.parquet(f"{run_dir}/classified")
+    errors_of(classified).write.mode("overwrite").parquet(f"{run_dir}/payload_errors")
+    bars = _request_bars(spark, data_dir, classified)
+    ohlc_of(bars).write.mode("overwrite").parquet(f"{run_dir}/ohlc_series")
+    summaries_of(bars).write.mode("overwrite").parquet(f"{run_dir}/summaries")
     return spark.read.parquet(f"{run_dir}/summaries")
 
 
