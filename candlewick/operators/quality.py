@@ -15,8 +15,9 @@ def price_table_quality(price_rows: DataFrame) -> DataFrame:
     """Per symbol (NULL symbols as one group): rows, all-NULL rows, bad dates, NaN rows, exact repeats,
     and dates with more than one qualifying row.
 
-    Exact repeats are rows minus distinct rows; grouping on every column treats NULL as equal to
-    NULL and NaN as equal to NaN.
+    One aggregation chain: per distinct row (grouping on every column treats NULL as equal to NULL
+    and NaN as equal to NaN, so rows minus distinct rows counts exact repeats), then per
+    (symbol, day), then per symbol.
     """
     all_null = F.lit(True)
     for c in PRICE_TABLE_COLUMNS:
@@ -24,26 +25,24 @@ def price_table_quality(price_rows: DataFrame) -> DataFrame:
     any_nan = F.lit(False)
     for c in DOUBLES:
         any_nan = any_nan | is_nan(c)
-    rows = price_rows.select(*PRICE_TABLE_COLUMNS, leading_date("date").alias("_day"))
-    per_row = rows.groupBy(*PRICE_TABLE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first(all_null).alias("_all_null"),
-        F.first(F.col("_day").isNull()).alias("_bad_date"),
-        F.first(any_nan).alias("_nan"),
-    )
-    counts = per_row.groupBy("symbol").agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("_all_null"), F.col("_n")).otherwise(0)).alias("all_null_rows"),
-        F.sum(F.when(F.col("_bad_date"), F.col("_n")).otherwise(0)).alias("bad_date_rows"),
-        F.sum(F.when(F.col("_nan"), F.col("_n")).otherwise(0)).alias("nan_rows"),
-        F.sum(F.col("_n") - 1).alias("duplicate_rows"),
+    per_row = price_rows.groupBy(*PRICE_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).select(
+        "symbol", leading_date("date").alias("_day"), "_n", all_null.alias("_all_null"), any_nan.alias("_nan"))
+    per_day = per_row.groupBy("symbol", "_day").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("_all_null"), F.col("_n")).otherwise(0)).alias("_all_null_rows"),
+        F.sum(F.when(F.col("_nan"), F.col("_n")).otherwise(0)).alias("_nan_rows"),
+        F.sum(F.col("_n") - 1).alias("_dups"),
     )
-    repeated = (rows.where(F.col("symbol").isNotNull() & F.col("_day").isNotNull())
-                .groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_k"))
-                .groupBy("symbol").agg(F.count_if(F.col("_k") > 1).alias("repeated_keys")))
-    return counts.join(repeated, counts["symbol"].eqNullSafe(repeated["symbol"]), "left").select(
-        counts["symbol"], "rows", "all_null_rows", "bad_date_rows", "nan_rows", "duplicate_rows",
-        F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"))
+    qualifies = F.col("symbol").isNotNull() & F.col("_day").isNotNull()
+    return per_day.groupBy("symbol").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_all_null_rows").alias("all_null_rows"),
+        F.sum(F.when(F.col("_day").isNull(), F.col("_rows")).otherwise(0)).alias("bad_date_rows"),
+        F.sum("_nan_rows").alias("nan_rows"),
+        F.sum("_dups").alias("duplicate_rows"),
+        F.count_if(qualifies & (F.col("_rows") > 1)).alias("repeated_keys"),
+    ).select("symbol", *[F.col(c).cast("long").alias(c) for c in
+                         ["rows", "all_null_rows", "bad_date_rows", "nan_rows", "duplicate_rows", "repeated_keys"]])
 
 
 def invalid_bars(bars: DataFrame) -> DataFrame:

@@ -243,3 +243,44 @@ def test_model_store_latest_run_wins(spark, folder, scratch_dir):
     latest = P.latest_models(spark, models)
     assert {r["run_id"] for r in latest.collect()} == {"run-2"}
     assert latest.count() == first.count() == P.linear_fit(spark, folder).count()
+
+
+def test_merge_canonical_bars_takes_first_source_by_priority(spark, folder):
+    sets = [("topic", T.topic_bars(spark, folder)), ("history", SJ.history_bars(spark, folder)),
+            ("price_table", P.price_table_bars(spark, folder)), ("payload", SJ.payload_latest_bars(spark, folder))]
+    holders = defaultdict(list)
+    for name, df in sets:
+        for r in df.select("symbol", "date", "close").collect():
+            holders[(r["symbol"], r["date"])].append((name, r["close"]))
+    got = {(r["symbol"], r["date"]): r for r in SJ.merge_canonical_bars(spark, folder).collect()}
+    assert got.keys() == holders.keys()
+    for k, hs in holders.items():
+        assert got[k]["source"] == hs[0][0] and got[k]["sources"] == len(hs)
+        assert R.same(got[k]["close"], hs[0][1])
+
+
+def test_price_table_quality_counts(spark, folder):
+    from tests.topic_rules import leading_day
+    rows = _read(folder, "price_rows")
+    cols = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol"]
+
+    def key(r):
+        return tuple("NaN" if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in cols)
+
+    per = defaultdict(lambda: {"rows": 0, "all_null": 0, "bad_date": 0, "nan": 0, "distinct": set(),
+                               "days": defaultdict(int)})
+    for r in rows:
+        g = per[r["symbol"]]
+        g["rows"] += 1
+        g["all_null"] += all(r[c] is None for c in cols)
+        day = leading_day(r["date"])
+        g["bad_date"] += day is None
+        g["nan"] += any(isinstance(r[c], float) and math.isnan(r[c]) for c in cols[1:6])
+        g["distinct"].add(key(r))
+        if r["symbol"] is not None and day is not None:
+            g["days"][day] += 1
+    want = {s: (g["rows"], g["all_null"], g["bad_date"], g["nan"], g["rows"] - len(g["distinct"]),
+                sum(1 for n in g["days"].values() if n > 1)) for s, g in per.items()}
+    got = {r["symbol"]: (r["rows"], r["all_null_rows"], r["bad_date_rows"], r["nan_rows"], r["duplicate_rows"],
+                         r["repeated_keys"]) for r in P.price_table_quality(spark, folder).collect()}
+    assert got == want
