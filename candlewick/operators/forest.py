@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.scalars import round2
 from candlewick.operators.series import SYMBOL, Keys, by_date, five_bar_mean, newest_n
+from candlewick.workspace import ship_package
 
 FEATURES = ("open", "high", "low", "volume", "ma_5")
 
@@ -135,6 +136,7 @@ def _spread_series(features: DataFrame, keys: list[str]) -> DataFrame:
     the grouping that follows reuses this partitioning without another shuffle.
     """
     spark = features.sparkSession
+    ship_package(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return features.repartition(n, *keys)
 

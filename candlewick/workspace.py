@@ -6,9 +6,12 @@ storage every executor can reach. A local session without it gets a fresh privat
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -36,3 +39,39 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run grouped model fits.
+
+    The package is zipped into the shared folder (named by a hash of its contents) and added with
+    ``addPyFile`` once per Spark application. A shared folder on remote storage is left to the
+    deployment, which ships the package with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = shared_root(spark)
+    if "://" in root:
+        _SHIPPED.add(sc.applicationId)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith((".py", ".json", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    data = buffer.getvalue()
+    target = os.path.join(root, "candlewick", "pyfiles", f"candlewick-{hashlib.sha256(data).hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target + ".tmp", "wb") as f:
+            f.write(data)
+        os.replace(target + ".tmp", target)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
