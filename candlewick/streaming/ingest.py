@@ -117,15 +117,18 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
         spark = batch.sparkSession
         status = H.with_record_status(B.decoded_topic(spread(batch))).persist()
         try:
+            # Winners are one row per key, so spreading them by bucket is cheap and gives one file per
+            # bucket instead of one per bucket per task.
             winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket())
-            winners.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/delta/batch={batch_id}")
+            (winners.repartition(BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{table_dir}/delta/batch={batch_id}"))
             H.quarantine(status).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
         finally:
             status.unpersist()
         if trend_dir:
             delta = spark.read.parquet(f"{table_dir}/delta/batch={batch_id}")
             touched = delta.select("bucket", "symbol").distinct()
-            bars = current_bars(spark, table_dir, with_bucket=True).join(touched, ["bucket", "symbol"], "left_semi")
+            bars = current_bars(spark, table_dir, with_bucket=True, only=touched)
             S.trend_signals(bars).write.mode("overwrite").parquet(f"{trend_dir}/batch/batch={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             snapshot = current_bars(spark, table_dir, with_bucket=True)
@@ -143,9 +146,14 @@ UPSERT_DDL = ("symbol string, date date, open double, high double, low double, c
               "volume bigint, src_partition int, src_offset bigint, src_ts timestamp")
 
 
-def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False) -> DataFrame:
+def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
+                 only: DataFrame | None = None) -> DataFrame:
     """The bar table as of the last committed batch: per key, the newest record over the latest
-    snapshot and the deltas written after it."""
+    snapshot and the deltas written after it.
+
+    ``only`` (bucket, symbol) restricts the rows before they are resolved; joining on the bucket
+    partition column lets Spark skip the other buckets' files.
+    """
     snapshots = _committed_snapshots(spark, f"{table_dir}/base")
     upto = snapshots[-1] if snapshots else -1
     parts = []
@@ -159,6 +167,8 @@ def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False)
         empty = spark.createDataFrame([], UPSERT_DDL)
         return empty.withColumn("bucket", _bucket()) if with_bucket else empty
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if only is not None:
+        rows = rows.join(only, ["bucket", "symbol"], "left_semi")
     keys = ["bucket", "symbol", "date"] if with_bucket else ["symbol", "date"]
     newest = F.max(F.struct("src_ts", "src_partition", "src_offset", *B.BAR_COLUMNS)).alias("w")
     return rows.groupBy(*keys).agg(newest).select(
