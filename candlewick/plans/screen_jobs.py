@@ -74,7 +74,9 @@ def _request_bars(spark: SparkSession, data_dir: str, classified: DataFrame | No
     classified = classified if classified is not None else _classified(spark, data_dir)
     requests = _analytics_requests(spark, data_dir).select("request_id", "days_to_show", "show_volume")
     bars = explode_payload_bars(classified).join(requests, "request_id")
-    return S.newest_n(bars, F.col("days_to_show"), keys=("request_id",))
+    # A request has one symbol; keying by both lets the per-request summary and forest reuse this
+    # partitioning.
+    return S.newest_n(bars, F.col("days_to_show"), keys=("request_id", "symbol"))
 
 
 def ohlc_of(request_bars: DataFrame) -> DataFrame:
@@ -179,7 +181,8 @@ def _download_series(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "history_files").select(
         F.col("download_id").alias("request_id"), "symbol", F.col("date").cast("date").alias("date"),
         "open", "high", "low", "close", "adj_close", "volume")
-    has_adj = F.max(F.col("adj_close").isNotNull().cast("int")).over(Window.partitionBy("request_id")) == 1
+    # A download holds one symbol; the same keys as the model's windows keep one partitioning.
+    has_adj = F.max(F.col("adj_close").isNotNull().cast("int")).over(Window.partitionBy("request_id", "symbol")) == 1
     ok = F.lit(True)
     for c in ("open", "high", "low", "close"):
         ok = ok & F.col(c).isNotNull() & ~is_nan(c)
