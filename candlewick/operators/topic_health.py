@@ -18,8 +18,8 @@ MICROS_PER_HOUR = 3_600_000_000
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Records that give no keyed bar, with the first reason that applies.
 
-    ``decoded`` is the topic decoded with its ``value``, ``day`` and ``_not_json`` columns (see
-    ``with_record_status``). Reasons: null_value, empty_value, not_json, no_symbol, no_date.
+    ``decoded`` is the decoded topic with the ``value``, ``day`` and ``not_json`` columns added by
+    ``with_record_status``. Reasons: null_value, empty_value, not_json, no_symbol, no_date.
     """
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.length("value") == 0, "empty_value")
@@ -31,9 +31,9 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 
 def with_record_status(decoded: DataFrame) -> DataFrame:
-    """Adds ``not_json`` (non-empty text that is not one object) and ``keyed`` to a decoded topic."""
+    """Adds ``not_json`` (non-empty text that is not exactly one JSON object) and ``keyed`` (a symbol and a
+    valid day) to a topic decoded by ``bars.decoded_topic``."""
     blank = F.col("value").isNull() | (F.length("value") == 0)
-    # Non-blank records with every field NULL and flagged corrupt, whose text is not one object.
     not_json = ~blank & F.col("_not_object")
     keyed = F.col("symbol").isNotNull() & F.col("day").isNotNull()
     return decoded.withColumn("not_json", not_json).withColumn("keyed", keyed)
