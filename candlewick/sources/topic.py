@@ -50,15 +50,21 @@ def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream from the earliest offset.
 
     ``path`` is a landed Parquet file or a folder of them. The file source only watches folders, so
-    a single file is streamed as its folder filtered to that file's name.
+    a single file is streamed as its folder filtered to that file's name. From Kafka,
+    ``max_offsets_per_trigger`` bounds each micro-batch so a backlog is worked off in steps.
     """
     if kafka_options is not None:
-        return (spark.readStream.format("kafka").options(**kafka_options)
-                .option("startingOffsets", "earliest").load())
+        reader = (spark.readStream.format("kafka").options(**kafka_options)
+                  .option("startingOffsets", "earliest")
+                  .option("minPartitions", spark.sparkContext.defaultParallelism))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -25,6 +25,7 @@ from candlewick.functions.messages import decode_basic, decode_full, to_table_co
 from candlewick.operators import bars as B
 from candlewick.operators import series as S
 from candlewick.operators import topic_health as H
+from candlewick.sources.jdbc import append_price_rows
 from candlewick.sources.topic import spread
 
 BUCKETS = 64
@@ -54,11 +55,15 @@ def price_rows_of(batch: DataFrame, basic: bool = False) -> DataFrame:
     return to_table_columns(decode_full(batch))
 
 
-def start_append_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str, basic: bool = False,
-                        preview: bool = True, available_now: bool = False) -> StreamingQuery:
+def start_append_ingest(stream: DataFrame, table_dir: str | None, checkpoint_dir: str, basic: bool = False,
+                        preview: bool = True, available_now: bool = False,
+                        jdbc_options: dict | None = None) -> StreamingQuery:
     """Append every record of the topic stream to the price table at ``table_dir``.
 
-    With ``preview`` each batch's schema and first 5 rows are printed before it is written.
+    With ``preview`` each batch's schema and first 5 rows are printed before it is written. With
+    ``jdbc_options`` each batch is appended to the relational price table instead; a database append
+    cannot be replaced by batch id, so a replayed batch may land twice there, and readers resolve
+    repeats (``operators.bars.price_table_bars``).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if preview:
@@ -67,7 +72,11 @@ def start_append_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
             print(f"batch {batch_id}")
             sample.printSchema()
             sample.show(5, truncate=False)
-        price_rows_of(spread(batch), basic).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        rows = price_rows_of(spread(batch), basic)
+        if jdbc_options is not None:
+            append_price_rows(rows, jdbc_options)
+        else:
+            rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
