@@ -44,6 +44,17 @@ def price_table_bars(price_rows: DataFrame) -> DataFrame:
             .select("symbol", "date", *[F.col(f"best.{c}").alias(c) for c in BAR_COLUMNS], "copies"))
 
 
+def price_table_symbols(price_rows: DataFrame) -> DataFrame:
+    """Distinct symbols that have at least one price bar (a symbol and a valid date on some row)."""
+    return (price_rows.where(F.col("symbol").isNotNull() & leading_date("date").isNotNull())
+            .select("symbol").distinct())
+
+
+def topic_symbols(topic: DataFrame) -> DataFrame:
+    """Distinct symbols that have at least one keyed record on the topic."""
+    return keyed_records(topic).select("symbol").distinct()
+
+
 def decoded_topic(topic: DataFrame) -> DataFrame:
     """Every topic record decoded, with its coordinates, raw value and the day of its Date when valid."""
     decoded = decode_full(topic, keep=["partition", "offset", "timestamp", "value"], status=True)

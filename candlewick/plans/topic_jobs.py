@@ -89,8 +89,8 @@ def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded symbols missing from the listing, and listed symbols with no bars anywhere."""
     listings = read_table(spark, data_dir, "listings")
-    table = B.price_table_bars(read_table(spark, data_dir, "price_rows")).select("symbol")
-    traded = table.unionByName(topic_bars(spark, data_dir).select("symbol"))
+    traded = B.price_table_symbols(read_table(spark, data_dir, "price_rows")).unionByName(
+        B.topic_symbols(topic(spark, data_dir)))
     return R.listing_gaps(listings, traded)
 
 
