@@ -15,8 +15,6 @@ once however the stream is cut into batches or restarted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +37,16 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on local or remote storage (through Hadoop's FileSystem)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    if "://" not in path and not os.path.isdir(path):
+    """All batch folders under ``path`` as one table with a ``batch`` column, or None before the first."""
+    if not _exists(spark, path):
         return None
     return spark.read.option("basePath", path).parquet(path)
 
@@ -101,11 +107,11 @@ def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> Dat
 
 def _committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker)."""
+    if not _exists(spark, folder):
+        return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
