@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.scalars import round2
-from candlewick.operators.series import SYMBOL, Keys, by_date, five_bar_mean, newest_n
+from candlewick.operators.series import SYMBOL, Keys, by_date, five_bar_mean, newest_n, partition_series
 from candlewick.workspace import ship_package
 
 FEATURES = ("open", "high", "low", "volume", "ma_5")
@@ -29,7 +29,8 @@ def forest_features(bars: DataFrame, keys: Keys = SYMBOL, lookback: int = 30, mi
     A row needs open, high, low, close, volume and ma_5, and is dropped when both its close and the
     previous close are 0 (a 0/0 return); a nonzero close after 0 stays.
     """
-    cut = newest_n(_spread_series(bars.select(*keys, "date", "open", "high", "low", "close", "volume"), list(keys)),
+    ship_package(bars.sparkSession)
+    cut = newest_n(partition_series(bars.select(*keys, "date", "open", "high", "low", "close", "volume"), keys),
                    lookback, keys)
     cut = cut.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_n") >= min_bars)
     w = by_date(keys)
@@ -128,19 +129,6 @@ def _r2(y: np.ndarray, p: np.ndarray) -> float:
     return 1.0 - ss_res / ss_tot
 
 
-def _spread_series(features: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition the training rows by series before a CPU-heavy grouped fit.
-
-    The rows are few bytes per series, so adaptive execution would coalesce them into a handful of
-    partitions and leave most Python workers idle. An explicit partition count is not coalesced, and
-    the grouping that follows reuses this partitioning without another shuffle.
-    """
-    spark = features.sparkSession
-    ship_package(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return features.repartition(n, *keys)
-
-
 def forest_forecast(features: DataFrame, keys: Keys = SYMBOL, trees: int = 100) -> DataFrame:
     """Per series: forest estimate for the newest training row, in-sample R², last close, change.
 
@@ -162,7 +150,8 @@ def forest_forecast(features: DataFrame, keys: Keys = SYMBOL, trees: int = 100)
                    last_close=[float(y[-1])], n_train=[len(y)])
         return pd.DataFrame(row)
 
-    fitted = _spread_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
+    ship_package(features.sparkSession)
+    fitted = partition_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
     predicted = round2("raw_prediction")
     change = F.try_divide(predicted - F.col("last_close"), F.col("last_close")) * 100
     return fitted.select(*keys, predicted.alias("predicted_close"), round2("raw_accuracy").alias("accuracy"),
@@ -204,7 +193,8 @@ def ols_five_features(features: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
                    b_volume=[coef[4]], b_ma_5=[coef[5]], r2=[r2], n=[n])
         return pd.DataFrame(row)
 
-    return _spread_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
+    ship_package(features.sparkSession)
+    return partition_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def sizes(features: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:

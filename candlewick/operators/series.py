@@ -17,6 +17,20 @@ Keys = Sequence[str]
 SYMBOL: tuple[str, ...] = ("symbol",)
 
 
+def partition_series(df: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
+    """Hash-partition rows by series with an explicit partition count, for series that feed a
+    CPU-heavy per-series step (model fits).
+
+    Series rows are few bytes, so adaptive execution would coalesce an ordinary shuffle of them into
+    a handful of partitions and leave most workers idle; an explicit count is never coalesced. It
+    must be the first shuffle by these keys: Spark drops a repartition whose input is already
+    partitioned the same way, keeping the earlier (coalescible) exchange.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def by_date(keys: Keys = SYMBOL):
     return Window.partitionBy(*keys).orderBy("date")
 

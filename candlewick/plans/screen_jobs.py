@@ -75,8 +75,9 @@ def _request_bars(spark: SparkSession, data_dir: str, classified: DataFrame | No
     requests = _analytics_requests(spark, data_dir).select("request_id", "days_to_show", "show_volume")
     bars = explode_payload_bars(classified).join(requests, "request_id")
     # A request has one symbol; keying by both lets the per-request summary and forest reuse this
-    # partitioning.
-    return S.newest_n(bars, F.col("days_to_show"), keys=("request_id", "symbol"))
+    # partitioning, which is explicit so the forest's Python workers all get series.
+    keys = ("request_id", "symbol")
+    return S.newest_n(S.partition_series(bars, keys), F.col("days_to_show"), keys=keys)
 
 
 def ohlc_of(request_bars: DataFrame) -> DataFrame:
