@@ -25,6 +25,7 @@ from candlewick.workspace import new_run_dir
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price bars every price-table analysis starts from (see ``price_table_bars``)."""
     return B.price_table_bars(read_table(spark, data_dir, "price_rows"))
 
 

@@ -20,6 +20,7 @@ def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
 
 
 def ingest_to_table(spark: SparkSession, data_dir: str, basic: bool = False, run_dir: str | None = None) -> DataFrame:
+    """Stream the topic into a landed price table (full or basic decoder) and return the table."""
     run_dir = run_dir or new_run_dir(spark, "stream_ingest_basic" if basic else "stream_ingest_full")
     query = I.start_append_ingest(_stream(spark, data_dir), f"{run_dir}/price_rows", f"{run_dir}/checkpoint",
                                   basic=basic, available_now=True)
@@ -38,6 +39,7 @@ def stream_ingest_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, data_dir: str, trends: bool = False, run_dir: str | None = None) -> str:
+    """Stream the topic into the upserted bar table (and trend table); returns the run folder."""
     run_dir = run_dir or new_run_dir(spark, "stream_trend_refresh" if trends else "stream_upsert_bars")
     query = I.start_bar_upsert(_stream(spark, data_dir), f"{run_dir}/bars", f"{run_dir}/checkpoint",
                                trend_dir=f"{run_dir}/trends" if trends else None, available_now=True)

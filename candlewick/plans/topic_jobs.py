@@ -15,6 +15,7 @@ from candlewick.workspace import new_run_dir
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar topic's records as landed (key, value, topic, partition, offset, timestamp)."""
     return read_topic(spark, table_path(data_dir, "bar_messages"))
 
 
@@ -47,6 +48,7 @@ def corrupt_messages(spark: SparkSession, data_dir: str, quarantine_dir: str | N
 
 
 def keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that can become a bar (a symbol and a valid date), with their coordinates."""
     return B.keyed_records(topic(spark, data_dir))
 
 
@@ -106,4 +108,5 @@ def backfill(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
 
 
 def backfill_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the price table from the whole topic into a new run folder and return it."""
     return backfill(spark, data_dir, f"{new_run_dir(spark, 'backfill_price_table')}/price_rows")
