@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import price_jobs, screen_jobs, stream_jobs, topic_jobs
 
@@ -21,14 +21,15 @@ MODULES = (price_jobs, topic_jobs, screen_jobs, stream_jobs)
 
 
 def jobs() -> dict:
-    """Public functions of the plan modules that run with just (spark, data_dir)."""
+    """Public functions of the plan modules that run with just (spark, data_dir) and return a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters.values())
-            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            runnable = (all(p.default is not inspect.Parameter.empty for p in params[2:])
+                        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame))
             if [p.name for p in params[:2]] == ["spark", "data_dir"] and runnable:
                 found[name] = fn
     return found
