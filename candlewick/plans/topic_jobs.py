@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.functions.messages import decode_basic, decode_demo, decode_full, to_table_columns
 from candlewick.operators import bars as B
