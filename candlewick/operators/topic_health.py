@@ -1,8 +1,8 @@
 """Health of the bar topic: unusable records, republished bars, restated adjusted closes, late arrivals.
 
 All measures are aggregates. Where a measure depends on arrival order (late bars), the order is
-scanned in two levels, per hour of arrival and then across hours, so no single task ever holds all
-records of a popular symbol.
+scanned in levels (hours, minutes, records), so no single window ever holds all records of a
+popular symbol.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.scalars import utf8_text, utc_day
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
@@ -99,18 +100,26 @@ def approx_daily_symbols(status: DataFrame, rsd: float = 0.01) -> DataFrame:
 def late_arrivals(keyed: DataFrame) -> DataFrame:
     """Per symbol: keyed records, those that arrived after a newer day of the symbol, and the worst lag.
 
-    Arrival order is (timestamp, partition, offset). The running maximum of the bar date is computed
-    per (symbol, hour of arrival) and seeded with the maximum over all earlier hours, which comes
-    from a small per-hour aggregate; each window therefore holds one hour of one symbol.
+    Arrival order is (timestamp, partition, offset). A record's "newest day seen before it" is a
+    running maximum in that order, built in three levels so that no window holds more than one
+    minute of one symbol's records: a prefix over the symbol's hours (one row per hour), a prefix
+    over the minutes of an hour (at most 60 rows), and a scan of the records within the minute.
     """
     rows = keyed.select("symbol", "date", "timestamp", "partition", "offset",
-                        F.floor(F.unix_micros("timestamp") / MICROS_PER_HOUR).alias("hour"))
-    hourly = rows.groupBy("symbol", "hour").agg(F.max("date").alias("hour_max"))
-    before = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = hourly.select("symbol", "hour", F.max("hour_max").over(before).alias("seed"))
-    within = (Window.partitionBy("symbol", "hour").orderBy("timestamp", "partition", "offset")
+                        F.floor(F.unix_micros("timestamp") / MICROS_PER_HOUR).alias("hour"),
+                        (F.floor(F.unix_micros("timestamp") / MICROS_PER_MINUTE) % 60).alias("minute"))
+    per_minute = rows.groupBy("symbol", "hour", "minute").agg(F.max("date").alias("minute_max"))
+    per_hour = per_minute.groupBy("symbol", "hour").agg(F.max("minute_max").alias("hour_max"))
+    earlier_hours = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour_seed = per_hour.select("symbol", "hour", F.max("hour_max").over(earlier_hours).alias("hour_seed"))
+    earlier_minutes = (Window.partitionBy("symbol", "hour").orderBy("minute")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    minute_seed = (per_minute.join(hour_seed, ["symbol", "hour"])
+                   .select("symbol", "hour", "minute",
+                           F.greatest("hour_seed", F.max("minute_max").over(earlier_minutes)).alias("seed")))
+    within = (Window.partitionBy("symbol", "hour", "minute").orderBy("timestamp", "partition", "offset")
               .rowsBetween(Window.unboundedPreceding, -1))
-    scanned = rows.join(seeds, ["symbol", "hour"]).withColumn("_prior", F.max("date").over(within))
+    scanned = rows.join(minute_seed, ["symbol", "hour", "minute"]).withColumn("_prior", F.max("date").over(within))
     newest_before = F.greatest(F.col("seed"), F.col("_prior"))
     lag_days = F.datediff(newest_before, F.col("date"))
     late = F.coalesce(newest_before > F.col("date"), F.lit(False))

@@ -92,3 +92,26 @@ def test_demo_messages(spark, case):
             want[(r["partition"], r["offset"])] = (s[1], float(p[1].replace("Infinity", "inf").replace("NaN", "nan")))
     assert got.keys() == want.keys()
     assert all(_same(got[k][1], want[k][1]) and got[k][0] == want[k][0] for k in want)
+
+
+def test_late_bars_across_hours_minutes_and_ties(spark):
+    import datetime as dt
+
+    from candlewick.operators.topic_health import late_arrivals
+
+    # Made-up arrivals: equal timestamps ordered by partition then offset, several in one minute,
+    # and lateness carried across minutes and hours.
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 5, tzinfo=dt.timezone.utc)
+    rows = [
+        ("A", dt.date(2024, 1, 10), t0, 0, 1),
+        ("A", dt.date(2024, 1, 8), t0, 0, 2),                                  # late by 2, same instant
+        ("A", dt.date(2024, 1, 12), t0 + dt.timedelta(seconds=20), 1, 1),
+        ("A", dt.date(2024, 1, 11), t0 + dt.timedelta(minutes=3), 0, 3),      # late by 1, next minutes
+        ("A", dt.date(2024, 1, 2), t0 + dt.timedelta(hours=2), 0, 4),         # late by 10, later hour
+        ("A", dt.date(2024, 1, 13), t0 + dt.timedelta(hours=3), 0, 5),
+        ("B", dt.date(2024, 1, 5), t0, 1, 7),
+        ("B", dt.date(2024, 1, 6), t0, 0, 9),                                  # arrives first (partition 0)
+    ]
+    df = spark.createDataFrame(rows, "symbol string, date date, timestamp timestamp, partition int, offset bigint")
+    got = {r["symbol"]: (r["records"], r["late_records"], r["max_lag_days"]) for r in late_arrivals(df).collect()}
+    assert got == {"A": (6, 3, 10), "B": (2, 1, 1)}
