@@ -19,7 +19,7 @@ from candlewick.operators import linear as L
 from candlewick.operators import quality as Q
 from candlewick.operators import series as S
 from candlewick.operators import summary as SU
-from candlewick.operators.regression import fit_least_squares, r2_score
+from candlewick.operators.regression import fit_least_squares
 from candlewick.sources.tables import read_table
 from candlewick.workspace import new_run_dir
 
@@ -184,11 +184,10 @@ def pooled_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     the per-symbol fits."""
     rows = forest_features(spark, data_dir).cache()
     try:
-        features = list(FO.FEATURES)
-        model = fit_least_squares(rows, features, "close")
-        r2 = r2_score(model, rows, features, "close")
+        model = fit_least_squares(rows, list(FO.FEATURES), "close")
+        summary = model.summary  # in-sample figures, computed from the same pass over the rows
+        r2, n = summary.r2, summary.numInstances
         coef = [float(c) for c in model.coefficients.toArray()]
-        n = model.summary.numInstances
     finally:
         rows.unpersist()
     return spark.createDataFrame(

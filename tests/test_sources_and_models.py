@@ -25,6 +25,9 @@ def test_pooled_least_squares_matches_numpy(spark, sf001):
     fitted = x @ coef
     r2 = 1 - ((data[:, 5] - fitted) ** 2).sum() / ((data[:, 5] - data[:, 5].mean()) ** 2).sum()
     assert abs(r2_score(model, rows, FEATURES, "close") - r2) < 1e-9
+    pooled = P.pooled_least_squares(spark, sf001).collect()[0]
+    assert abs(pooled["r2"] - r2) < 1e-9 and pooled["n"] == len(data)
+    assert np.allclose([pooled["b_open"], pooled["b_ma_5"]], [coef[1], coef[5]], rtol=1e-5, atol=1e-9)
 
 
 def test_listing_csv_keeps_na_ticker_and_text(spark, scratch_dir):
