@@ -19,7 +19,7 @@ from candlewick.operators import reconcile as R
 from candlewick.operators import series as S
 from candlewick.operators import summary as SU
 from candlewick.operators.ordering import numbered
-from candlewick.operators.quality import listing_quality as listing_checks
+from candlewick.operators.quality import listing_quality as check_listing
 from candlewick.sources.tables import read_table
 from candlewick.sources.topic import publish_messages, spread
 from candlewick.workspace import new_run_dir
@@ -236,7 +236,7 @@ def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts of the listing file."""
-    return listing_checks(read_table(spark, data_dir, "listings"))
+    return check_listing(read_table(spark, data_dir, "listings"))
 
 
 # ---- all sources ---------------------------------------------------------------------------------
