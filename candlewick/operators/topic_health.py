@@ -71,21 +71,30 @@ def adj_close_revisions(keyed: DataFrame) -> DataFrame:
 
 
 def daily_stats(status: DataFrame) -> DataFrame:
-    """Per UTC day of arrival: records, null or empty, not JSON, corrupt, keyed and distinct symbols."""
-    day = utc_day("timestamp").alias("day")
+    """Per UTC day of arrival: records, null or empty, not JSON, corrupt, keyed and distinct symbols.
+
+    One decode feeds one aggregation chain: first per (day, symbol of a keyed record), where all
+    unkeyed records of a day share one NULL group that partial aggregation collapses map-side, then
+    per day, where the non-NULL groups are the distinct keyed symbols.
+    """
     blank = F.col("value").isNull() | (F.length("value") == 0)
-    counts = status.groupBy(day).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(blank).alias("null_or_empty"),
-        F.count_if(F.col("not_json")).alias("not_json"),
-        F.count_if(F.col("is_corrupt")).alias("corrupt"),
-        F.count_if(F.col("keyed")).alias("keyed"),
+    keyed_symbol = F.when(F.col("keyed"), F.col("symbol"))
+    per_symbol = status.groupBy(utc_day("timestamp").alias("day"), keyed_symbol.alias("_ksym")).agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.count_if(blank).alias("_blank"),
+        F.count_if(F.col("not_json")).alias("_not_json"),
+        F.count_if(F.col("is_corrupt")).alias("_corrupt"),
+        F.count_if(F.col("keyed")).alias("_keyed"),
     )
-    symbols = (status.where(F.col("keyed")).select(day, "symbol").distinct()
-               .groupBy("day").agg(F.count(F.lit(1)).alias("symbols")))
-    return counts.join(symbols, "day", "left").select(
-        "day", "records", "null_or_empty", "not_json", "corrupt", "keyed",
-        F.coalesce("symbols", F.lit(0)).cast("long").alias("symbols"))
+    return per_symbol.groupBy("day").agg(
+        F.sum("_records").alias("records"),
+        F.sum("_blank").alias("null_or_empty"),
+        F.sum("_not_json").alias("not_json"),
+        F.sum("_corrupt").alias("corrupt"),
+        F.sum("_keyed").alias("keyed"),
+        F.count("_ksym").alias("symbols"),
+    ).select("day", *[F.col(c).cast("long").alias(c) for c in
+                      ["records", "null_or_empty", "not_json", "corrupt", "keyed", "symbols"]])
 
 
 def approx_daily_symbols(status: DataFrame, rsd: float = 0.01) -> DataFrame:
