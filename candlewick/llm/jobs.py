@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.llm.exact import exact_duplicates
+from candlewick.llm.packing import pack_documents
+from candlewick.llm.pii import KINDS, find_personal_data
 from candlewick.llm.quality import score_quality
 from candlewick.llm.simhash import near_duplicates
 
@@ -26,3 +31,17 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate component it belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each plain format, their digest, and all spans to redact."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in training sequences of 2,048 tokens, with a checksum of each piece."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, data_dir, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
