@@ -6,9 +6,13 @@ return documents with unchanged columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm.exact import drop_exact_duplicates
+from candlewick.llm.packing import pack_documents
+from candlewick.llm.pii import redact_documents
 from candlewick.llm.quality import drop_low_quality
 from candlewick.llm.simhash import drop_near_duplicates
 from candlewick.workspace import written
@@ -29,7 +33,17 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return drop_near_duplicates(docs)
 
 
-STAGES = [("quality", quality), ("exact_dedup", exact_dedup), ("near_dedup", near_dedup)]
+def pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Redact personal data."""
+    return redact_documents(docs)
+
+
+def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Tokenise the documents and pack them into training sequences; one row per piece, with its token ids."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [("quality", quality), ("exact_dedup", exact_dedup), ("near_dedup", near_dedup), ("pii", pii), ("packing", packing)]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
