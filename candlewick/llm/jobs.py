@@ -7,11 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.digests import digest_documents
 from candlewick.llm.exact import exact_duplicates
+from candlewick.llm.html import extract_main_text
+from candlewick.llm.licences import scan_licences
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.pii import KINDS, find_personal_data
 from candlewick.llm.quality import score_quality
 from candlewick.llm.simhash import near_duplicates
+from candlewick.llm.urls import judge_urls
+
+#: Hosts and paths that the page filter blocks or, within a blocked domain, allows.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +52,23 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(_table(spark, data_dir, "documents"), vocabulary)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other surroundings."""
+    return extract_main_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL filter allows or blocks each page, and by which rule."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarity digest of every document, with its likeness to an edited copy and to the next document."""
+    return digest_documents(_table(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's text names or quotes."""
+    return scan_licences(_table(spark, data_dir, "documents"))
