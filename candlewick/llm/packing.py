@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.workspace import ship_package
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000  # about 300 MB
 GROUP_TOKENS = 1 << 20
 SLICE_CHARS = 1 << 20
 
@@ -37,11 +39,12 @@ class WordTokenizer:
             words = text[at].replace("\n", " ").split(" ")
             missing = list(set(words).difference(self.known))
             if len(self.known) + len(missing) > CACHED_WORDS:
-                self.known.clear()
-                missing = list(set(words))
+                # Frequent words were met first, so the older half is the one to keep.
+                self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+                missing = list(set(words).difference(self.known))
             if missing:
                 encoded = self.encode_batch(missing, add_special_tokens=False)
-                self.known.update(zip(missing, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+                self.known.update(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
             out.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(out)
 
