@@ -1,123 +1,125 @@
-"""Byte-level BPE in Spark expressions: ranked merges are folded over the bytes of words, and ids are decoded by joining their bytes."""
+"""Byte-level BPE: ranked merges are folded over the bytes of distinct words, and ids are decoded by joining their tokens' bytes."""
 
 from __future__ import annotations
 
 import base64
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.workspace import written
+from candlewick.workspace import ship_package
 
-RANK_BUCKETS = 1 << 16
-NO_RANK = (1 << 31) - 1
+KNOWN_WORDS = 1_500_000  # about 300 MB
+SLICE_CHARS = 1 << 20
 
-_SPACE, _OTHER = r"\p{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{L}\p{N}]"
 #: Contractions, then letters, numbers and other characters with the space before them, then white space.
-WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?{_OTHER}+|{_SPACE}+(?!\P{{IsWhite_Space}})|{_SPACE}+"
-
-
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """(token binary, rank int) of a rank file: a token in base64 and its rank on each line."""
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a word's tokens: of all adjacent pieces the leftmost pair of lowest rank is merged, until no pair has a rank."""
+    if (whole := ranks.get(word)) is not None:
+        return [whole]
+    n = len(word)
+    ends, before = list(range(1, n + 1)), list(range(-1, n))  # of the piece that starts here; where the piece before it starts
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(n - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = ends[start]
+        if not 0 < middle < n or ends[middle] != stop:
+            continue  # one of its pieces has been merged since
+        ends[start], ends[middle], before[stop] = stop, 0, start
+        for a, b in ((start, ends[stop] if stop < n else 0), (before[start], stop)):
+            if a >= 0 and b and (rank := ranks.get(word[a:b])) is not None:
+                heappush(pairs, (rank, a, b))
+    out, at = [], 0
+    while at < n:
+        out.append(ranks[word[at:ends[at]]])
+        at = ends[at]
+    return out
+
+
+class ByteTokenizer:
+    """Remembers the ids of the words it has met, as int32 bytes, so that each distinct word is merged once."""
+
+    def __init__(self, rank_file: bytes):
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        out, known = [], self.known
+        words: list[str] = []
+        for match in WORDS.finditer(text) if len(text) > SLICE_CHARS else ():
+            words.append(match[0])
+            if len(words) == SLICE_CHARS // 4:  # a very long text needs little memory beside its ids
+                out.append(self._look_up(words))
+                words = []
+        out.append(self._look_up(words if len(text) > SLICE_CHARS else WORDS.findall(text)))
+        if len(known) > KNOWN_WORDS:  # frequent words were met first
+            self.known = dict(islice(known.items(), KNOWN_WORDS // 2))
+        return b"".join(out)
+
+    def _look_up(self, words: list[str]) -> bytes:
+        for word in set(words).difference(self.known):
+            self.known[word] = np.array(merged(word.encode(), self.ranks), np.int32).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(rank_file: bytes) -> ByteTokenizer:
+    return ByteTokenizer(rank_file)
+
+
+def _shared(spark: SparkSession, path: str):
+    """The rank file, one of fixed size, on every executor."""
+    ship_package(spark)
     with open(path, "rb") as f:
-        rows = [(bytearray(base64.b64decode(token)), int(rank)) for token, rank in map(bytes.split, f)]
-    return spark.createDataFrame(rows, "token binary, rank int")
-
-
-def literal(one_value: DataFrame) -> Column:
-    """The only value of a table as a literal, through a session variable: higher-order functions take no subqueries."""
-    spark, name = one_value.sparkSession, f"byte_bpe_{uuid.uuid4().hex}"
-    one_value.toDF("value").createOrReplaceTempView(name)
-    spark.sql(f"DECLARE VARIABLE {name} {one_value.schema[0].dataType.simpleString()}")
-    spark.sql(f"SET VAR {name} = (SELECT value FROM {name})")
-    spark.catalog.dropTempView(name)
-    return F.expr(name)
-
-
-def _bucketed(table: DataFrame, key: str, value: Column, buckets: int) -> Column:
-    """``table`` as one value: an array of small maps, so that a key is found by its hash instead of a search through all."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    maps = table.groupBy(bucket.alias("bucket")).agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), value))).alias("entries"))
-    every = table.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(maps, "bucket", "left")
-    return literal(every.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", F.map_entries("entries").alias("e")))),
-                                         lambda x: F.map_from_entries(x["e"]))))
-
-
-def _lookup(table: Column, key: Column, buckets: int) -> Column:
-    return F.element_at(F.get(table, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")), key)
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def merged(word: Column, ranks: Column) -> Column:
-    """The ids of a word's tokens: of all adjacent pieces the pair with the lowest rank is merged, until no pair has one.
-
-    The fold carries the pieces and the rank of every adjacent pair, so a merge looks up two pairs only.
-    """
-    rank = lambda piece: _lookup(ranks, piece, RANK_BUCKETS)
-    pair = lambda piece: F.coalesce(rank(piece), F.lit(NO_RANK))
-    none = F.array().cast("array<int>")
-
-    def merge(state: Column, at: Column) -> Column:
-        """Merge the pieces ``at`` and ``at`` + 1."""
-        pieces, pairs = state["pieces"], state["pairs"]
-        before = lambda one: F.when(at > 1, F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), F.array(pair(F.concat(F.get(pieces, at - 2), one))))).otherwise(none)
-        after = lambda one: F.when(at < F.size(pairs), F.concat(F.array(pair(F.concat(one, F.get(pieces, at + 1)))), F.slice(pairs, at + 2, F.size(pairs)))).otherwise(none)
-        return _let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), lambda one: F.struct(
-            F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(one), F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
-            F.concat(before(one), after(one)).alias("pairs")))
-
-    def step(state: Column, _: Column) -> Column:
-        return _let(F.array_min(state["pairs"]), lambda best: F.when(F.coalesce(best, F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-            _let(F.array_position(state["pairs"], best).cast("int"), lambda at: merge(state, at))))
-
-    def fold(raw: Column) -> Column:
-        size = F.octet_length(raw)
-        letters = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(raw, i, F.lit(1)))
-        pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: pair(F.substring(raw, i, F.lit(2))))
-        start = F.struct(letters.alias("pieces"), pairs.alias("pairs"))
-        return F.transform(F.aggregate(F.sequence(F.lit(2), size), start, step)["pieces"], rank)
-
-    # A single byte is always a token, so only longer words are folded.
-    return _let(word.cast("binary"), lambda raw: F.when(rank(raw).isNotNull(), F.array(rank(raw))).otherwise(fold(raw)))
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0))
-
-
-def _frequent(docs: DataFrame, text_col: str, ranks: DataFrame, sample_rows: int, words: int) -> DataFrame:
-    """(word, ids) of the most frequent words of a sample: a memory for the work on all documents, without effect on its results."""
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) <= int(share * (1 << 30))).select(F.explode(_words(F.col(text_col))).alias("word"))
-    top = written(sample.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).select("word"), "frequent_words")
-    table = _bucketed(ranks, "token", F.col("rank"), RANK_BUCKETS)
-    return written(top.repartition("word").select("word", merged(F.col("word"), table).alias("ids")), "frequent_words")
+        return spark.sparkContext.broadcast(f.read())
 
 
-def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000,
-                     frequent_words: int = 300_000) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: (id, ids array<int>), the token ids of the whole text without special tokens.
 
-    A text is split into words, and each word is encoded on its own. Ids of up to ``frequent_words`` words, found
-    in ``sample_rows`` documents, are looked up; the merges of all others are folded where they stand. A null or
-    empty text has no ids. An empty table gives an empty result; other columns of ``docs`` are ignored.
+    A null or empty text has no ids. An empty table gives an empty result; other columns of ``docs`` are ignored.
     """
-    ranks = read_ranks(docs.sparkSession, rank_path)
-    known = _bucketed(_frequent(docs, text_col, ranks, sample_rows, frequent_words), "word", F.col("ids"), 4 * RANK_BUCKETS)
-    table = _bucketed(ranks, "token", F.col("rank"), RANK_BUCKETS)
-    one = lambda word: F.coalesce(_lookup(known, word, 4 * RANK_BUCKETS), merged(word, table))
-    return docs.select(id_col, F.flatten(F.transform(_words(F.col(text_col)), one)).alias("ids"))
-
-
-def decoded(encoded: DataFrame, rank_path: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with ``decoded binary``: the bytes of all its ids' tokens, joined."""
-    ranks = read_ranks(encoded.sparkSession, rank_path)
-    # Binary pieces may be parts of characters; as strings they keep their bytes.
-    tokens = literal(ranks.agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda x: x["token"].cast("string"))))
-    text = F.array_join(F.transform(F.col(ids_col), lambda i: F.get(tokens, i)), "")
-    return encoded.withColumn("decoded", text.cast("binary"))
+    ranks = _shared(docs.sparkSession, rank_path)
+
+    def encode(batches):
+        tokenizer = _tokenizer(ranks.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [tokenizer.encode(t or "") for t in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], names=[id_col, "ids"])
+
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    return texts.mapInArrow(encode, f"`{id_col}` {dict(docs.dtypes)[id_col]}, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """(id, ids, decoded binary): the bytes of all tokens of each row, joined; null ids count as none."""
+    ranks = _shared(encoded.sparkSession, rank_path)
+
+    def decode(batches):
+        tokenizer = _tokenizer(ranks.value)
+        for batch in batches:
+            ids, ends = batch.column(1).flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy())
+            texts = [tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[id_col, "ids", "decoded"])
+
+    rows = encoded.select(F.col(id_col), F.col(ids_col).alias("ids"))
+    return rows.mapInArrow(decode, f"`{id_col}` {dict(encoded.dtypes)[id_col]}, ids array<int>, decoded binary")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.byte_bpe import decoded, encode_documents
+from candlewick.llm.byte_bpe import decode_documents, encode_documents
 from candlewick.llm.digests import digest_documents
 from candlewick.llm.exact import exact_duplicates
 from candlewick.llm.html import extract_main_text
@@ -17,7 +17,6 @@ from candlewick.llm.pii import KINDS, find_personal_data
 from candlewick.llm.quality import score_quality
 from candlewick.llm.simhash import near_duplicates
 from candlewick.llm.urls import judge_urls
-from candlewick.workspace import written
 
 #: Hosts and paths that the page filter blocks or, within a blocked domain, allows.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -79,7 +78,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE token count of every document, with digests of its ids and of the bytes they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = written(encode_documents(_table(spark, data_dir, "documents"), ranks), "token_ids")
+    encoded = encode_documents(_table(spark, data_dir, "documents"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decoded(encoded, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+    return decode_documents(encoded, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                                           F.sha2("decoded", 256).alias("decoded_sha256"))
