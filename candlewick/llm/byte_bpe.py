@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.workspace import ship_package
 
-KNOWN_WORDS = 1_500_000  # about 300 MB
+KNOWN_WORDS = 1_000_000  # about 200 MB
 SLICE_CHARS = 1 << 20
 
 #: Contractions, then letters, numbers and other characters with the space before them, then white space.
@@ -99,8 +99,8 @@ def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", te
     def encode(batches):
         tokenizer = _tokenizer(ranks.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 found = [tokenizer.encode(t or "") for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -117,9 +117,12 @@ def decode_documents(encoded: DataFrame, rank_path: str, id_col: str = "doc_id",
     def decode(batches):
         tokenizer = _tokenizer(ranks.value)
         for batch in batches:
-            ids, ends = batch.column(1).flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy())
-            texts = [tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[id_col, "ids", "decoded"])
+            for at in range(0, batch.num_rows, 200):  # ids take ten times their size as Python numbers
+                part = batch.slice(at, 200)
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy())
+                ids = part.column(1).flatten().to_numpy().tolist()
+                texts = [tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[id_col, "ids", "decoded"])
 
     rows = encoded.select(F.col(id_col), F.col(ids_col).alias("ids"))
     return rows.mapInArrow(decode, f"`{id_col}` {dict(encoded.dtypes)[id_col]}, ids array<int>, decoded binary")
