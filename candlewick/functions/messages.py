@@ -105,7 +105,11 @@ def _not_one_object(text: Column, parsed: Column, fields: list[str]) -> Column:
     probe = F.from_json(text, T.StructType([T.StructField("_object_probe", T.StringType()),
                                              T.StructField(CORRUPT, T.StringType())]), JSON_OPTIONS)
     syntax_error = F.when(all_null & parsed[CORRUPT].isNotNull(), probe[CORRUPT].isNotNull()).otherwise(False)
-    return ~text.rlike("\\}[ \\t\\r\\n]*$") | syntax_error
+    # A flat object has one closing brace. Where there are more, the text may go on after its first object:
+    # as the content of an array it must be exactly one element.
+    elements = F.from_json(F.concat(F.lit('{"all":['), text, F.lit("]}")), "all array<string>", JSON_OPTIONS)["all"]
+    several = F.when(text.rlike("\\}[^}]*\\}"), F.coalesce(F.size(elements), F.lit(0)) != 1).otherwise(False)
+    return ~text.rlike("\\}[ \\t\\r\\n]*$") | syntax_error | several
 
 
 def _number_field(text: Column, parsed: Column, field: str) -> tuple[Column, Column]:
@@ -192,13 +196,15 @@ def decode_demo(df: DataFrame, value: str = "value", keep: list[str] | None = No
     staged = _parse_once(df, keep, value, F.from_json(F.col(value).cast("string"), schema, JSON_OPTIONS))
     t, m = F.col("_text"), F.col("_m")
     price, quoted = _number_field(t, m, "price")
+    # The raw text may have the word in a nested object or a value, so the keys themselves are asked.
+    dated = F.when(_has_key(t, "Date"), F.map_contains_key(F.from_json(t, "map<string,string>", JSON_OPTIONS), "Date")).otherwise(False)
     qualifies = (
         ~F.col("_blank")
         & m["symbol"].isNotNull()
         & price.isNotNull()
         & _quoted_value(t, "symbol")
         & ~_quoted_value(t, "price")
-        & ~_has_key(t, "Date")
+        & ~F.coalesce(dated, F.lit(True))
         & ~_not_one_object(t, m, ["symbol", "price"])
     )
     return staged.where(qualifies).select(*keep, m["symbol"].alias("symbol"), price.alias("price"))

@@ -54,15 +54,15 @@ def round2(c: str | Column) -> Column:
     return F.rint(col_(c) * 100.0) / 100.0
 
 
-def fixed2(c: str | Column) -> Column:
-    """Text with exactly two decimals, rounded from the exact binary value, no grouping separators."""
-    return F.regexp_replace(F.format_number(col_(c), 2), ",", "")
+def fixed(c: str | Column, decimals: int = 2) -> Column:
+    """Text with exactly so many decimals, rounded from the exact binary value, no grouping separators; NaN gives NULL."""
+    return F.regexp_replace(F.format_number(nan_to_null(c), decimals), ",", "")
 
 
 def money_label(c: str | Column) -> Column:
     """'$' then the amount with two decimals; a minus sign follows the '$' ($-1.25)."""
-    return F.concat(F.lit("$"), fixed2(c))
+    return F.concat(F.lit("$"), fixed(c))
 
 
-def percent_label(c: str | Column) -> Column:
-    return F.concat(fixed2(c), F.lit("%"))
+def percent_label(c: str | Column, decimals: int = 2) -> Column:
+    return F.concat(fixed(c, decimals), F.lit("%"))

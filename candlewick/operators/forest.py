@@ -79,6 +79,8 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> np.ndarra
     pure or unsplittable); returns the forest's prediction for every training row."""
     rng = np.random.default_rng(seed)
     n, k = x.shape
+    if n == 1:
+        return y.copy()
     yc = y - y.mean()
     orders = np.stack([np.argsort(x[:, j], kind="stable") for j in range(k)])
     sorted_x = np.stack([x[orders[j], j] for j in range(k)])

@@ -44,9 +44,9 @@ def duplicate_stats(keyed: DataFrame) -> DataFrame:
     """Per symbol: keyed records, distinct bars, most copies of one bar, identical repeats, replay ratio.
 
     Identical bytes decode to the same symbol and day, so identical copies are counted within each
-    (symbol, day) and the three levels form one aggregation chain over a single decode.
+    (symbol, day), by digest so that no payload is moved, and the three levels form one aggregation chain over a single decode.
     """
-    per_value = keyed.groupBy("symbol", "date", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = keyed.groupBy("symbol", "date", F.sha2("value", 256).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_day = per_value.groupBy("symbol", "date").agg(
         F.sum("n").alias("copies"), F.sum(F.col("n") - 1).alias("repeats"))
     per_symbol = per_day.groupBy("symbol").agg(

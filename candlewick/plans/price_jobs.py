@@ -135,22 +135,25 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.unionByName(point)
 
 
+MODEL_DDL = ("symbol string, slope double, intercept double, n_train int, r2 double, fitted_at timestamp, run_id string")
+
+
 def store_models(spark: SparkSession, data_dir: str, model_dir: str, run_id: str) -> DataFrame:
     """Append this run's fits (with R² and the fit time) to the model table; returns this run's rows."""
     split = _split(spark, data_dir)
     fit = L.linear_fit(split)
     scores = L.linear_forecast(split, fit).select("symbol", "r2")
     rows = fit.join(scores, "symbol").select(
-        "symbol", F.lit(run_id).alias("run_id"), "slope", "intercept", "n_train", "r2",
+        "symbol", F.lit(run_id).alias("run_id"), "slope", "intercept", F.col("n_train").cast("int").alias("n_train"), "r2",
         F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("fitted_at"))
     rows.write.mode("append").partitionBy("run_id").parquet(model_dir)
-    return (spark.read.parquet(model_dir).where(F.col("run_id") == run_id)
+    return (spark.read.schema(MODEL_DDL).parquet(model_dir).where(F.col("run_id") == run_id)
             .select("symbol", "run_id", "slope", "intercept", "n_train", "r2"))
 
 
 def latest_models(spark: SparkSession, model_dir: str) -> DataFrame:
     """The newest stored fit of each symbol."""
-    table = spark.read.parquet(model_dir)
+    table = spark.read.schema(MODEL_DDL).parquet(model_dir)
     newest = F.max_by(F.struct("run_id", "slope", "intercept", "n_train", "r2"), F.struct("fitted_at", "run_id"))
     return table.groupBy("symbol").agg(newest.alias("m")).select("symbol", "m.*")
 

@@ -4,14 +4,14 @@ per-request analytics computed for every request at once."""
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.messages import encode_bar
 from candlewick.functions.payloads import classify_payloads, payload_bars as explode_payload_bars
-from candlewick.functions.scalars import is_nan
+from candlewick.functions.scalars import is_nan, money_label, nan_to_null, percent_label
 from candlewick.operators import bars as B
 from candlewick.operators import forest as FO
 from candlewick.operators import linear as L
@@ -21,16 +21,15 @@ from candlewick.operators import summary as SU
 from candlewick.operators.ordering import numbered
 from candlewick.operators.quality import listing_quality as check_listing
 from candlewick.sources.tables import read_table
-from candlewick.sources.topic import publish_messages, spread
-from candlewick.workspace import new_run_dir
+from candlewick.sources.topic import publish_messages
+from candlewick.workspace import new_run_dir, shared_root
 
 # ---- vendor payloads --------------------------------------------------------------------------
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payload rows with their classification and parsed series; parsing large bodies is CPU-bound,
-    so a narrow scan is spread first."""
-    return classify_payloads(spread(read_table(spark, data_dir, "daily_payloads")))
+    """Payload rows with their classification and parsed series."""
+    return classify_payloads(read_table(spark, data_dir, "daily_payloads"))
 
 
 def payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +188,9 @@ def _download_series(spark: SparkSession, data_dir: str) -> DataFrame:
         ok = ok & F.col(c).isNotNull() & ~is_nan(c)
     ok = ok & F.col("volume").isNotNull()
     ok = ok & (~has_adj | (F.col("adj_close").isNotNull() & ~is_nan("adj_close")))
-    return files.withColumn("_complete", ok)
+    # A missing value must not reach the neighbouring bars as a number.
+    cleaned = {c: nan_to_null(c) for c in ("open", "high", "low", "close")}
+    return files.withColumn("_complete", ok).withColumns(cleaned)
 
 
 def download_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -203,7 +204,7 @@ def download_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def request_linear_forecast(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            kafka_options: dict | None = None) -> DataFrame:
+                            kafka_options: dict | None = None, model_dir: str | None = None) -> DataFrame:
     """The history screen for every download: publishes the downloaded rows to the bar topic, writes
     the chart series, stores each download's fitted model with this run, and returns the forecasts."""
     run_dir = run_dir or new_run_dir(spark, "request_linear_forecast")
@@ -215,11 +216,22 @@ def request_linear_forecast(spark: SparkSession, data_dir: str, run_dir: str | N
     forecasts.write.mode("overwrite").parquet(f"{run_dir}/forecasts")
     stored = spark.read.parquet(f"{run_dir}/forecasts")
     (fit.join(stored.select("request_id", "r2"), "request_id")
-     .select("request_id", "symbol", F.lit(run_id).alias("run_id"), "slope", "intercept", "n_train", "r2")
-     .write.mode("append").parquet(f"{run_dir}/models"))
+     .select("request_id", "symbol", F.lit(run_id).alias("run_id"), "slope", "intercept", "n_train", "r2",
+             F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("fitted_at"))
+     .write.mode("append").parquet(model_dir or f"{shared_root(spark)}/candlewick/model_store/download_models"))
     return stored
 
 
+def forecast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels beside each download's forecast: current and predicted price, percent change and the
+    model's accuracy (held-out R² as a percentage). A missing value gives no label."""
+    _, forecasts = download_forecasts(spark, data_dir)
+    return forecasts.select(
+        "request_id", "symbol", money_label("current_close").alias("current_label"),
+        money_label("prediction").alias("predicted_label"), percent_label("change_pct").alias("change_label"),
+        percent_label(F.col("r2") * 100, 1).alias("accuracy_label"))
+
+
 # ---- listing -------------------------------------------------------------------------------------
 
 FALLBACK_TICKERS = ("AAPL", "MSFT")

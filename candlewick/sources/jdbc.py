@@ -7,9 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-PRICE_TABLE_DDL = ("date VARCHAR(32), open DOUBLE PRECISION, high DOUBLE PRECISION, low DOUBLE PRECISION, "
-                   "close DOUBLE PRECISION, adj_close DOUBLE PRECISION, volume BIGINT, symbol VARCHAR(64)")
-
 
 def read_price_table(spark: SparkSession, options: dict, table: str = "stock_prices",
                      partition_column: str | None = None, bounds: tuple[int, int] | None = None,
@@ -24,6 +21,4 @@ def read_price_table(spark: SparkSession, options: dict, table: str = "stock_pri
 
 def append_price_rows(df: DataFrame, options: dict, table: str = "stock_prices") -> None:
     """Append rows; the table has no key, so repeats are resolved when the bars are read."""
-    (df.write.format("jdbc").options(**options).option("dbtable", table)
-     .option("createTableColumnTypes", "symbol VARCHAR(64), date VARCHAR(32)")
-     .mode("append").save())
+    df.write.format("jdbc").options(**options).option("dbtable", table).mode("append").save()

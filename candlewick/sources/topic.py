@@ -25,28 +25,19 @@ TOPIC_SCHEMA = T.StructType([
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
-               min_partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """All records of the topic, earliest to latest offset of every partition, as one batch.
 
-    Decoding is CPU-bound per record, so the scan is kept at least ``min_partitions`` wide (default:
-    the cluster's default parallelism). Kafka splits offset ranges itself (``minPartitions``); a
-    landed copy with fewer splits than that is spread round-robin once. A large topic already has
-    far more splits than cores, so nothing is added there.
+    With ``partitions`` the records are dealt to so many tasks before they are decoded. That moves every
+    raw record, so it only pays for a small landed copy that is one row group.
     """
-    want = min_partitions or spark.sparkContext.defaultParallelism
     if kafka_options is not None:
-        return (spark.read.format("kafka").options(**kafka_options).option("minPartitions", want)
-                .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
-    return spread(spark.read.parquet(path), want)
-
-
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Keep a batch of records at least ``min_partitions`` wide (default: the default parallelism)
-    before CPU-bound decoding; wider batches pass through untouched."""
-    want = min_partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < want:
-        return records.repartition(want)
-    return records
+        reader = spark.read.format("kafka").options(**kafka_options)
+        if partitions:
+            reader = reader.option("minPartitions", partitions)  # Kafka splits its offset ranges itself
+        return reader.option("startingOffsets", "earliest").option("endingOffsets", "latest").load()
+    records = spark.read.parquet(path)
+    return records.repartition(partitions) if partitions else records
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
@@ -76,13 +67,13 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_option
 
 def publish_messages(messages: DataFrame, path: str | None = None, kafka_options: dict | None = None,
                      topic: str = "daily_bars") -> None:
-    """Write messages (``value`` bytes, keyed by ``symbol``) to the topic; returns once all are written.
+    """Write messages (``value`` bytes) to the topic; returns once all are written.
 
-    Keying by symbol sends a symbol's bars to one partition, so they stay in order. Kafka's batch
+    They have no key, so a popular symbol's bars spread over all partitions. Kafka's batch
     writer returns after every record is acknowledged; offline the messages land as a Parquet folder
     with the source's key/value/topic columns, appended like new records on a topic.
     """
-    out = messages.select(F.col("symbol").cast("binary").alias("key"), F.col("value"), F.lit(topic).alias("topic"))
+    out = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value"), F.lit(topic).alias("topic"))
     if kafka_options is not None:
         out.write.format("kafka").options(**kafka_options).save()
         return

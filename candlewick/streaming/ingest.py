@@ -24,13 +24,12 @@ from candlewick.operators import bars as B
 from candlewick.operators import series as S
 from candlewick.operators import topic_health as H
 from candlewick.sources.jdbc import append_price_rows
-from candlewick.sources.topic import spread
 
 BUCKETS = 64
 
 
-def _bucket(symbol: str = "symbol"):
-    return F.pmod(F.xxhash64(symbol), F.lit(BUCKETS)).cast("int")
+def _bucket(symbol: str = "symbol", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
 def _trigger(writer, available_now: bool):
@@ -78,7 +77,7 @@ def start_append_ingest(stream: DataFrame, table_dir: str | None, checkpoint_dir
             print(f"batch {batch_id}")
             sample.printSchema()
             sample.show(5, truncate=False)
-        rows = price_rows_of(spread(batch), basic)
+        rows = price_rows_of(batch, basic)
         if jdbc_options is not None:
             append_price_rows(rows, jdbc_options)
         else:
@@ -105,8 +104,8 @@ def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> Dat
 # ---- upsert --------------------------------------------------------------------------------------
 
 
-def _committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker)."""
+def _committed_snapshots(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+    """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker), or of those before a batch."""
     if not _exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
@@ -117,25 +116,26 @@ def _committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(i for i in ids if before is None or i < before)
 
 
 def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, trend_dir: str | None = None,
-                     available_now: bool = False, compact_every: int = 10) -> StreamingQuery:
+                     available_now: bool = False, compact_every: int = 10, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge each batch into the bar table by (symbol, day), newest record winning; records that give no
     keyed bar go to the quarantine table. With ``trend_dir``, refresh the touched symbols' trends.
 
     Every ``compact_every`` batches the resolved table (and trend table) is written as a snapshot, so
     readers merge one snapshot with the few deltas after it instead of every delta ever written.
+    ``buckets`` sets how many tasks write a delta; it must stay the same for the life of a table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = H.with_record_status(B.decoded_topic(spread(batch))).persist()
+        status = H.with_record_status(B.decoded_topic(batch)).persist()
         try:
             # Winners are one row per key, so spreading them by bucket is cheap and gives one file per
             # bucket instead of one per bucket per task.
-            winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket())
-            (winners.repartition(BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket")
+            winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket(buckets=buckets))
+            (winners.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{table_dir}/delta/batch={batch_id}"))
             H.quarantine(status).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
         finally:
@@ -143,13 +143,14 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
         if trend_dir:
             delta = spark.read.parquet(f"{table_dir}/delta/batch={batch_id}")
             touched = delta.select("bucket", "symbol").distinct()
-            bars = current_bars(spark, table_dir, with_bucket=True, only=touched)
+            bars = current_bars(spark, table_dir, with_bucket=True, only=touched, before=batch_id)
             S.trend_signals(bars).write.mode("overwrite").parquet(f"{trend_dir}/batch/batch={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            snapshot = current_bars(spark, table_dir, with_bucket=True)
+            # A replayed batch overwrites its own snapshot, so it must not read it.
+            snapshot = current_bars(spark, table_dir, with_bucket=True, before=batch_id)
             snapshot.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/base/upto={batch_id}")
             if trend_dir:
-                current_trends(spark, trend_dir).write.mode("overwrite").parquet(f"{trend_dir}/base/upto={batch_id}")
+                current_trends(spark, trend_dir, before=batch_id).write.mode("overwrite").parquet(f"{trend_dir}/base/upto={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
@@ -162,14 +163,14 @@ UPSERT_DDL = ("symbol string, date date, open double, high double, low double, c
 
 
 def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
-                 only: DataFrame | None = None) -> DataFrame:
+                 only: DataFrame | None = None, before: int | None = None) -> DataFrame:
     """The bar table as of the last committed batch: per key, the newest record over the latest
     snapshot and the deltas written after it.
 
     ``only`` (bucket, symbol) restricts the rows before they are resolved; joining on the bucket
     partition column lets Spark skip the other buckets' files.
     """
-    snapshots = _committed_snapshots(spark, f"{table_dir}/base")
+    snapshots = _committed_snapshots(spark, f"{table_dir}/base", before)
     upto = snapshots[-1] if snapshots else -1
     parts = []
     if snapshots:
@@ -197,9 +198,9 @@ def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if q is None else q.drop("batch")
 
 
-def current_trends(spark: SparkSession, trend_dir: str) -> DataFrame:
+def current_trends(spark: SparkSession, trend_dir: str, before: int | None = None) -> DataFrame:
     """Trend rows of every symbol from the latest batch that refreshed it (snapshot plus later batches)."""
-    snapshots = _committed_snapshots(spark, f"{trend_dir}/base")
+    snapshots = _committed_snapshots(spark, f"{trend_dir}/base", before)
     upto = snapshots[-1] if snapshots else -1
     parts = []
     if snapshots:

@@ -43,9 +43,9 @@ def test_listing_csv_keeps_na_ticker_and_text(spark, scratch_dir):
     assert rows[0]["name"] == "Nord, Ädel & Co" and rows[0]["delistingDate"] == "null"
 
 
-def test_publish_lands_keyed_messages(spark, sf001, scratch_dir):
+def test_publish_lands_messages_without_key(spark, sf001, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
     published = SJ.publish_history_messages(spark, sf001, topic_path=topic)
     landed = spark.read.parquet(topic)
     assert landed.count() == published.count()
-    assert landed.where("key IS NULL OR value IS NULL").count() == 0
+    assert landed.where("key IS NOT NULL OR value IS NULL").count() == 0
