@@ -91,9 +91,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counts = judged.groupBy("_id").agg(F.count("*").alias("rows"), F.sum(F.col("kept").cast("int")).alias("stay"))
     gone = counts.where("stay = 0").select("_id")
     unclear = counts.where("stay > 0 and rows > 1").select("_id")  # ids that several rows share
-    left = docs.join(gone, docs[id_col].eqNullSafe(F.col("_id")), "left_anti")
+    left = docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]), "left_anti")
     if unclear.isEmpty():
         return left
-    same = docs[id_col].eqNullSafe(F.col("_id"))
-    alike = left.join(unclear, same, "left_semi").withColumn("_text", lower_ascii(F.col(text_col))).dropDuplicates([id_col, "_text"])
-    return left.join(unclear, same, "left_anti").union(alike.drop("_text"))
+    same = left[id_col].eqNullSafe(unclear["_id"])
+    text = "_" + max(docs.columns, key=len)  # longer than any column's name
+    alike = left.join(unclear, same, "left_semi").withColumn(text, lower_ascii(F.col(text_col))).dropDuplicates([id_col, text])
+    return left.join(unclear, same, "left_anti").union(alike.drop(text))
