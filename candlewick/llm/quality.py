@@ -35,6 +35,8 @@ VOTES = {
     "longest_word": (60, 400, 1),
     "bare_symbols": (0.03, 0.1, 1),
 }
+#: How often a heuristic is expected to vote bad, abstain and vote good on a bad and on a good document.
+BELIEF = ((0.25, 0.1, 0.65), (0.0005, 0.05, 0.9495))
 _SYMBOLS = np.frombuffer(b"!*#$%&|<>{}[]=~^_\\", np.uint8)
 
 
@@ -90,16 +92,18 @@ class LabelModel:
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> LabelModel:
     """Expectation-maximisation over distinct vote patterns and how many documents show each.
 
-    It starts from the heuristics' own claim (a document is suspect as soon as one objects), and every
-    estimate is smoothed by one imagined document per outcome.
+    It starts from the heuristics' own claim (a document is suspect as soon as one objects). Every estimate
+    is drawn towards ``BELIEF`` by a tenth of the documents: objections are rare on good documents, and a
+    bad one need not offend more than a few heuristics. Agreement is all the evidence there is: a kind of
+    fault that only ever one heuristic objects to may pass for that heuristic's own mistake.
     """
     good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
-    model = None
+    model, drawn = None, 0.1 * counts.sum()
     for _ in range(rounds):
         chances = np.empty((2, patterns.shape[1], 3))
         for side, weight in ((0, counts * (1 - good)), (1, counts * good)):
             for vote in (-1, 0, 1):
-                chances[side, :, vote + 1] = ((patterns == vote) * weight[:, None]).sum(axis=0) + 1
+                chances[side, :, vote + 1] = ((patterns == vote) * weight[:, None]).sum(axis=0) + drawn * BELIEF[side][vote + 1]
             chances[side] /= chances[side].sum(axis=1, keepdims=True)
         model = LabelModel(float(((counts * good).sum() + 1) / (counts.sum() + 2)), chances)
         good = model.posterior(patterns)
