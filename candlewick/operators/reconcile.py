@@ -44,8 +44,8 @@ def close_conflicts(sources: list[DataFrame], rel_tol: float = 1e-6) -> DataFram
 
 
 def merge_sources(ranked: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One bar per (symbol, date) from several sources, the first source in ``ranked`` with
-    complete prices for the key winning; what it lacks comes from the next source that has it. Columns: symbol, date, open, high, low, close, adj_close, volume, source, sources."""
+    """One bar per (symbol, date) from several sources, the first source in ``ranked`` that holds
+    the key winning; each value that it lacks comes from the next source that has it. Columns: symbol, date, open, high, low, close, adj_close, volume, source, sources."""
     rows = None
     for rank, (name, df) in enumerate(ranked):
         cols = df.columns
@@ -55,9 +55,8 @@ def merge_sources(ranked: list[tuple[str, DataFrame]]) -> DataFrame:
                                  ("adj_close", "double"), ("volume", "long")]],
             F.lit(rank).alias("_rank"), F.lit(name).alias("source"))
         rows = part if rows is None else rows.unionByName(part)
-    holes = F.greatest(*[F.col(c).isNull().cast("int") for c in ("open", "high", "low", "close")]).alias("_holes")
     fields = ["open", "high", "low", "close", "adj_close", "volume"]
     fill = [F.min(F.when(F.col(c).isNotNull(), F.struct("_rank", c))).alias(f"_{c}") for c in fields]
-    best = F.min(F.struct(holes, "_rank", "source", "open", "high", "low", "close", "adj_close", "volume")).alias("b")
+    best = F.min(F.struct("_rank", "source", "open", "high", "low", "close", "adj_close", "volume")).alias("b")
     return rows.groupBy("symbol", "date").agg(best, *fill, F.count(F.lit(1)).cast("int").alias("sources")).select(
         "symbol", "date", *[F.coalesce(f"b.{c}", f"_{c}.{c}").alias(c) for c in fields], F.col("b.source").alias("source"), "sources")

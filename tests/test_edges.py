@@ -57,7 +57,7 @@ def test_a_merged_bar_takes_what_it_lacks_from_the_next_source(spark):
     first = spark.createDataFrame([("AA", day, None, 2.0, 1.0, 1.5, 1.4, None)], schema)
     second = spark.createDataFrame([("AA", day, 1.1, 2.1, 1.1, 1.6, None, 7)], schema)
     row = merge_sources([("one", first), ("two", second)]).first()
-    assert tuple(row) == ("AA", day, 1.1, 2.1, 1.1, 1.6, 1.4, 7, "two", 2)
+    assert tuple(row) == ("AA", day, 1.1, 2.0, 1.0, 1.5, 1.4, 7, "one", 2)
 
 
 def test_run_ids_stay_text(spark, sf001, scratch_dir):
