@@ -87,10 +87,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of rows that repeat an id and its text, one stays."""
-    judged = written(exact_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("_id"), "kept"), "exact_judged")
-    counts = judged.groupBy("_id").agg(F.count("*").alias("rows"), F.sum(F.col("kept").cast("int")).alias("stay"))
-    gone = counts.where("stay = 0").select("_id")
-    unclear = counts.where("stay > 0 and rows > 1").select("_id")  # ids that several rows share
+    judged = exact_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("_id"), F.col("kept").cast("int").alias("stay"))
+    counts = judged.groupBy("_id").agg(F.count("*").alias("rows"), F.sum("stay").alias("stay"))
+    # Written first, so that Spark knows how few ids these are before it decides whether the texts have to move.
+    marked = written(counts.where("stay = 0 or rows > 1"), "exact_copies")
+    gone = marked.where("stay = 0").select("_id")
+    unclear = marked.where("stay > 0").select("_id")  # ids that several rows share
     left = docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]), "left_anti")
     if unclear.isEmpty():
         return left
