@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.workspace import ship_package
 
-CACHED_WORDS = 1_500_000  # about 300 MB
+CACHED_WORDS = 300_000  # about 60 MB
 GROUP_TOKENS = 1 << 20
 SLICE_CHARS = 1 << 20
 
