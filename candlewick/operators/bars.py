@@ -120,3 +120,16 @@ def latest_payload_bars(payload_bars: DataFrame) -> DataFrame:
     return (payload_bars.groupBy("symbol", "date").agg(winner)
             .select("symbol", "date", *[F.col(f"w.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
                     F.col("w.request_id").alias("request_id")))
+
+
+def period_bars(bars: DataFrame) -> DataFrame:
+    """Weekly (Monday to Sunday) and monthly bars per symbol; ``start_date`` is the period's first calendar day.
+
+    Open is the earliest and close the latest that is not NULL; a value that all daily bars lack is NULL.
+    """
+    period = lambda name: F.struct(F.lit(name).alias("period"), F.trunc("date", name).alias("start_date"))
+    rows = bars.withColumn("p", F.explode(F.array(period("week"), period("month"))))
+    priced = lambda c: F.when(F.col(c).isNotNull(), F.col("date"))
+    return rows.groupBy("symbol", "p.period", "p.start_date").agg(
+        F.min_by("open", priced("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", priced("close")).alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("bars"))

@@ -47,6 +47,11 @@ def invalid_bars(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     return spark.read.parquet(f"{path}/quarantine")
 
 
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly bars of every symbol, for long-range charts."""
+    return B.period_bars(price_bars(spark, data_dir))
+
+
 def recent_bars(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The newest ``n`` bars of every symbol with their position, oldest = 1."""
     return S.recent_bars(price_bars(spark, data_dir), n)

@@ -128,6 +128,25 @@ def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.history_bars(read_table(spark, data_dir, "history_files"))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges that history screens asked for and no download delivered, so that only those are fetched again.
+
+    A request asks for all calendar days from its start up to, but not including, its end. ``end_date``
+    is exclusive too, as a download takes it.
+    """
+    asked = read_table(spark, data_dir, "dashboard_requests").where("screen = 'history'").select(
+        "request_id", "symbol", F.to_date("start_date").alias("first"), F.to_date("end_date").alias("end")).where("first < end")
+    delivered = read_table(spark, data_dir, "history_files").select(F.col("download_id").alias("request_id")).distinct()
+    asked = asked.join(delivered.withColumn("delivered", F.lit(True)), "request_id", "left")
+    days = asked.select("symbol", "delivered", F.explode(F.sequence("first", F.date_sub("end", 1))).alias("day"))
+    missing = days.groupBy("symbol", "day").agg(F.max("delivered").alias("delivered")).where("delivered is null")
+    # Within an unbroken run, a day less its place in the symbol's order is constant.
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("day"))
+    runs = missing.withColumn("run", F.date_sub("day", place)).groupBy("symbol", "run")
+    return runs.agg(F.min("day").alias("start_date"), F.date_add(F.max("day"), 1).alias("end_date"),
+                    F.count("*").cast("int").alias("days")).drop("run")
+
+
 def bars_in_range(spark: SparkSession, data_dir: str, symbols: tuple[str, ...] = ("VELQ", "KORV", "TAMZ"),
                   start: date = date(2024, 1, 1), end: date = date(2024, 7, 1)) -> DataFrame:
     """Bars of the chosen symbols with start <= date < end, as a history download returns them.

@@ -10,7 +10,7 @@ from candlewick.operators import reconcile as R
 from candlewick.operators import topic_health as H
 from candlewick.sources.tables import read_table, table_path
 from candlewick.sources.topic import read_topic
-from candlewick.workspace import new_run_dir
+from candlewick.workspace import new_run_dir, written
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: bars that arrived after a newer day of the same symbol, and how late."""
-    return H.late_arrivals(keyed(spark, data_dir))
+    arrivals = keyed(spark, data_dir).select("symbol", "date", "timestamp", "partition", "offset")
+    return H.late_arrivals(written(arrivals, "late_bars"))  # read several times, decoded once
 
 
 def topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
