@@ -8,11 +8,12 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import in_slices
 from candlewick.workspace import ship_package
 
 CACHED_WORDS = 300_000  # about 60 MB
@@ -118,9 +119,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # one file, of fixed size
     end = np.array([end_id], "<u4").tobytes()
+    names = [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
-    def pack(frames):
-        encode = _tokenizer(vocabulary.value).encode
+    def pack(batches):
+        encode, id_type = _tokenizer(vocabulary.value).encode, None
         sequence = TaskContext.get().partitionId() << 33
         pieces, total = [], 0  # (document id, start, tokens of the document, ids)
 
@@ -137,10 +139,12 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
             sequence += len(capacities)
             pieces = [(doc, before + n, tokens, ids[4 * n:]) for n, (doc, before, tokens, ids) in zip(done, pieces) if 4 * n < len(ids)]
             total = sum(len(p[3]) // 4 for p in pieces)
-            return pd.DataFrame(out, columns=[id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            types = [id_type, *[pa.int64()] * 5, pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-        for frame in frames:
-            for doc, text in zip(frame["_id"], frame["_text"]):
+        for batch in in_slices(batches):
+            id_type = batch.column(0).type
+            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = encode(text or "") + end
                 pieces.append((doc, 0, len(ids) // 4, ids))
                 total += len(ids) // 4
@@ -149,5 +153,5 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
         if pieces:
             yield flush(True)
 
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInPandas(
+    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
         pack, f"`{id_col}` {dict(docs.dtypes)[id_col]}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

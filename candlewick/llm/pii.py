@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import in_slices
 from candlewick.llm.trees import BoostedTrees, fit_trees
 from candlewick.workspace import ship_package
 
@@ -232,7 +233,7 @@ def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str =
     at, length_at = columns.index(text_col), columns.index(length_col) if length_col in columns else None
 
     def clean(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.column(at).to_pylist()
             new = [t and redact(t, model.select(t)) for t in texts]
             arrays = list(batch.columns)

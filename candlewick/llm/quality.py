@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import in_slices
 from candlewick.workspace import ship_package
 
 TRIGRAM_BITS = 11
@@ -184,9 +185,9 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 3000
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
 
-    def cast_votes(frames):
-        for frame in frames:
-            yield pd.DataFrame({"votes": _spelled(_votes_of(list(frame["_text"]))[1])})
+    def cast_votes(batches):
+        for batch in in_slices(batches):
+            yield pa.RecordBatch.from_pydict({"votes": pa.array(_spelled(_votes_of(batch.column(0).to_pylist())[1]), pa.string())})
 
     def with_features(frames):
         for frame in frames:
@@ -195,7 +196,7 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 3000
             yield pd.DataFrame({"votes": _spelled(cast), "features": rows})
 
     # One row per distinct pattern reaches the driver: at most 3 to the power of the number of heuristics.
-    counts = texts.mapInPandas(cast_votes, "votes string").groupBy("votes").count().toPandas()
+    counts = texts.mapInArrow(cast_votes, "votes string").groupBy("votes").count().toPandas()
     if counts.empty:
         return None
     label_model = fit_label_model(_read_votes(counts["votes"]), counts["count"].to_numpy(float))
@@ -236,7 +237,7 @@ def drop_low_quality(docs: DataFrame, text_col: str = "text", **options) -> Data
     place = docs.columns.index(text_col)
 
     def keep(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(model.judge(batch.column(place).to_pylist())["kept"].to_numpy(bool)))
 
     return docs.mapInArrow(keep, docs.schema)

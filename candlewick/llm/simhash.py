@@ -6,10 +6,12 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import in_slices
 from candlewick.llm.components import connected_components, join_hot
 from candlewick.workspace import ship_package, written
 
@@ -165,13 +167,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
 
-    def prints(frames):
-        for frame in frames:
-            values = np.array([fingerprint(t, shingle_words) for t in frame["_text"]], np.uint64)
-            yield pd.DataFrame({"id": frame["_id"].to_numpy(), "print": values.view(np.int64)})
+    def prints(batches):
+        for batch in in_slices(batches):
+            values = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["id", "print"])
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = written(texts.mapInPandas(prints, f"id {kind}, print long"), "fingerprints")
+    rows = written(texts.mapInArrow(prints, f"id {kind}, print long"), "fingerprints")
     distinct = written(rows.groupBy("print").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(near_links(distinct.select("print"), radius)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
