@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import islice
@@ -19,25 +20,33 @@ from candlewick.workspace import ship_package
 CACHED_WORDS = 300_000  # about 60 MB
 GROUP_TOKENS = 1 << 20
 SLICE_CHARS = 1 << 20
+#: A plain letter or digit, then any ASCII punctuation but the apostrophe. Letters that normalisation may turn into a
+#: letter and a mark are left out, for marks join the punctuation after them.
+_PUNCTUATED = re.compile(r"([0-9a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])")
 
 
 class WordTokenizer:
-    """Token ids as little-endian uint32 bytes, from a vocabulary whose tokens never cross white space.
+    """Token ids as little-endian uint32 bytes, from a vocabulary that ignores case and white space and whose tokens
+    never join a letter or digit with the punctuation after it (contractions excepted).
 
-    Each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` of them.
+    Each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` of them. Words count as the
+    same in any case and before any punctuation.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.encode_batch = Tokenizer.from_str(vocabulary).encode_batch_fast
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.encode_batch = tokenizer.encode_batch_fast
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         out = []
         for at in self._slices(text):
-            words = text[at].replace("\n", " ").split(" ")
+            lowered = text[at].encode().lower().decode()  # A-Z only, the rest is up to the vocabulary
+            words = _PUNCTUATED.sub(r"\1 \2", lowered).replace("\n", " ").split(" ")
             missing = list(set(words).difference(self.known))
             if len(self.known) + len(missing) > CACHED_WORDS:
                 # Frequent words were met first, so the older half is the one to keep.

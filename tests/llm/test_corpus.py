@@ -179,6 +179,20 @@ def test_packing_holds_every_token_once(docs):
         assert at <= 512 and at & (at - 1) == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("text", [
+    "it's 'S x.'s don't. A.B.C., 1,000.50!", "a_b_. _x, ½. ²,3.14", "E\u0301, e\u0301. \u0130.I \u0958. \u212a,", "x\t.y\r\n z .q 'll.'ll a.'re", "a=\u0338b", "<|endoftext|>. a"])
+def test_remembered_words_have_the_ids_of_the_whole_text(text):
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
+        found = packing.WordTokenizer(f.read()).encode(text)
+    assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_byte_tokens_match_the_library_and_decode_back(docs):
     import tiktoken
