@@ -15,7 +15,8 @@ from candlewick.streaming import ingest as I
 from candlewick.workspace import new_run_dir
 
 
-def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The landed topic; a backlog of many files is worked off in micro-batches of ``max_files_per_trigger``."""
     return read_topic_stream(spark, table_path(data_dir, "bar_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
