@@ -50,7 +50,7 @@ def measure(text: str) -> list[float]:
     lines = [line for line in text.split("\n") if line.strip()]
     n = max(1, len(words))
     distinct = set(words)
-    bare = [w for w in distinct if len(w) < 4 and not any(map(str.isalnum, w))]
+    bare = {w for w in distinct if len(w) < 4 and not any(map(str.isalnum, w))}
     # A long text reuses its common words, so distinct words are measured against the square root beyond 2,000 words.
     expected = n if n <= 2000 else (2000 * n) ** 0.5
     return [
@@ -61,7 +61,7 @@ def measure(text: str) -> list[float]:
         len(set(lines)) / max(1, len(lines)),
         (len(raw) + 120) / (n + 20),  # drawn towards six bytes in short texts
         float(max(map(len, words), default=0)),
-        sum(map(words.count, bare)) / max(30, n) if len(bare) < 50 else 1.0,
+        sum(map(bare.__contains__, words)) / max(30, n),
     ]
 
 

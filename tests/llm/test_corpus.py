@@ -149,6 +149,13 @@ def test_licences_in_notices_and_wrapped_texts():
     assert names(bsd + ".") == ["BSD-2-Clause"] and names(f"{bsd}.\n{licences.SENTENCES['bsd-names']}.") == ["BSD-3-Clause"]
 
 
+def test_many_kinds_of_bare_symbols_count_by_their_share():
+    symbols = [chr(0x2190 + k) for k in range(60)]
+    share = lambda text: quality.measure(text)[quality.MEASURES.index("bare_symbols")]
+    assert share(" ".join(["word"] * 9940 + symbols)) == 0.006
+    assert share(" ".join(["word"] * 60 + symbols)) == 0.5
+
+
 def test_quality_is_learnt_without_labels(spark):
     # Each kind of junk offends several heuristics: symbols and word length, repeats, and capitals with symbols.
     junk = [lambda: " ".join(w + "$$$$$" for w in RNG.choices(WORDS, k=80)), lambda: (RNG.choice(WORDS) + " ") * 200, lambda: prose(90).upper().replace(" ", "!! ")]
