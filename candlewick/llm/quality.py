@@ -22,6 +22,7 @@ from candlewick.workspace import ship_package
 
 TRIGRAM_BITS = 11
 BINS = 16
+MOST_COPIES = 10
 MEASURES = ("symbol_share", "capital_share", "distinct_words", "repeated_neighbours", "distinct_lines", "word_bytes",
             "longest_word", "bare_symbols")
 #: Per measure: the value up to which it votes one way and from which it votes the other way (between the
@@ -133,9 +134,15 @@ def hashed(text: str, measures: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_scorer(features: np.ndarray, good: np.ndarray, rounds: int = 300, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer (the last is the intercept) for soft labels, both classes weighing the same."""
-    weight = np.where(good >= 0.5, 0.5 / max(1e-9, (good >= 0.5).mean()), 0.5 / max(1e-9, (good < 0.5).mean()))
+def fit_scorer(features: np.ndarray, good: np.ndarray, copies: np.ndarray, rounds: int = 300, rate: float = 1.0,
+               decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic scorer (the last is the intercept) for soft labels, both classes weighing the same.
+
+    Within its class, a text weighs as much as it has copies, up to ``MOST_COPIES``.
+    """
+    weight = np.minimum(copies, MOST_COPIES) / np.minimum(copies, MOST_COPIES).mean()
+    share = (weight * (good >= 0.5)).mean()
+    weight = weight * np.where(good >= 0.5, 0.5 / max(1e-9, share), 0.5 / max(1e-9, 1 - share))
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     for _ in range(rounds):
@@ -179,8 +186,8 @@ def _read_votes(column) -> np.ndarray:
 def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 3000, threshold: float = 0.5) -> QualityModel | None:
     """Fit both models on ``docs``; None if it has no rows.
 
-    Vote patterns are counted over all documents. Only the scorer is fitted on a sample, of about
-    ``sample_rows`` documents (never more than twice that) chosen by a hash of their text.
+    Vote patterns are counted over all documents. Only the scorer is fitted on a sample: the ``sample_rows``
+    distinct texts with the smallest hashes, so copies take no other text's place and every run draws the same.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
@@ -189,25 +196,30 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 3000
         for batch in in_slices(batches):
             yield pa.RecordBatch.from_pydict({"votes": pa.array(_spelled(_votes_of(batch.column(0).to_pylist())[1]), pa.string())})
 
-    def with_features(frames):
-        for frame in frames:
-            measures, cast = _votes_of(list(frame["_text"]))
-            rows = [hashed(t, m).astype(np.float16).tobytes() for t, m in zip(frame["_text"], measures)]
-            yield pd.DataFrame({"votes": _spelled(cast), "features": rows})
+    def with_features(batches):
+        seen = set()  # never more than the sample
+        for batch in in_slices(batches):
+            new = {h: k for k, h in enumerate(batch.column(0).to_pylist()) if h not in seen}
+            seen.update(new)
+            values = batch.column(1).take(pa.array(new.values(), pa.int64())).to_pylist()
+            measures, cast = _votes_of(values)
+            rows = [hashed(t, m).astype(np.float16).tobytes() for t, m in zip(values, measures)]
+            yield pa.RecordBatch.from_pydict({"hash": pa.array(new, pa.int64()), "votes": pa.array(_spelled(cast), pa.string()),
+                                              "features": pa.array(rows, pa.binary())})
 
     # One row per distinct pattern reaches the driver: at most 3 to the power of the number of heuristics.
     counts = texts.mapInArrow(cast_votes, "votes string").groupBy("votes").count().toPandas()
     if counts.empty:
         return None
     label_model = fit_label_model(_read_votes(counts["votes"]), counts["count"].to_numpy(float))
-    share = min(1.0, sample_rows / float(counts["count"].sum()))
-    chosen = F.pmod(F.xxhash64("_text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    columns = "votes string, features binary"
-    sample = texts.where(chosen).limit(2 * sample_rows).mapInPandas(with_features, columns).toPandas()
-    if sample.empty:  # equal texts share a hash, so a table of one text may miss the sample
-        sample = texts.limit(sample_rows).mapInPandas(with_features, columns).toPandas()
+    texts = texts.select(F.xxhash64("_text").alias("hash"), "_text")
+    drawn = texts.groupBy("hash").agg(F.count("*").alias("copies")).orderBy("hash").limit(sample_rows).toPandas()
+    chosen = texts.where(F.col("hash") <= int(drawn["hash"].max()))
+    sample = chosen.mapInArrow(with_features, "hash long, votes string, features binary").dropDuplicates(["hash"]).toPandas()
+    sample = drawn.merge(sample, on="hash")
     features = np.stack([np.frombuffer(f, np.float16) for f in sample["features"]]).astype(np.float32)
-    return QualityModel(label_model, fit_scorer(features, label_model.posterior(_read_votes(sample["votes"]))), threshold)
+    good = label_model.posterior(_read_votes(sample["votes"]))
+    return QualityModel(label_model, fit_scorer(features, good, sample["copies"].to_numpy(float)), threshold)
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from candlewick.llm import byte_bpe, digests, exact, html, licences, packing, pii, quality, simhash, urls
 from candlewick.llm.components import connected_components
@@ -164,6 +165,17 @@ def test_quality_is_learnt_without_labels(spark):
     assert sum(r["kept"] == bool(r["doc_id"] % 5) for r in judged) >= 295
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_scorer_s_sample(spark):
+    # Two texts whose hashes are the smallest, by all bits and by the low ones, so that a sample by hash holds them.
+    hashes = {xxhash.xxh64_intdigest(t.encode(), 42): t for t in (prose(90) for _ in range(20_000))}
+    copied = [hashes[min(hashes, key=lambda h: (h + (1 << 63)) % (1 << 64))], hashes[min(hashes, key=lambda h: h % (1 << 30))]]
+    rows = [(k, copied[k % 2]) for k in range(3000)]
+    rows += [(k, prose(90) if k % 2 else " ".join(w + "$$$$$" for w in RNG.choices(WORDS, k=80))) for k in range(3000, 3300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    judged = quality.score_quality(table, sample_rows=150).where("doc_id >= 3000").collect()
+    assert sum(r["kept"] == bool(r["doc_id"] % 2) for r in judged) >= 295
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_packing_holds_every_token_once(docs):
     from tokenizers import Tokenizer
