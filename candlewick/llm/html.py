@@ -21,6 +21,8 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template svg math iframe object textarea select button title canvas audio video".split())
+#: Those of them whose content is never markup: without a closing tag, they take the rest of the page.
+RAW = frozenset("script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin a block of their own; all others are part of the text around them.
 GROUPS = ("html body", "article main", "section div center", "nav menu", "aside", "header hgroup", "footer", "form fieldset dialog",
@@ -50,7 +52,7 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._text: list[str] = []
-        at, linked = 0, 0
+        at, linked, ends = 0, 0, {}
         while m := _MARKUP.search(html, at):
             self._text.append(html[at:m.start()])
             if linked:
@@ -62,8 +64,13 @@ class Page:
                 at = len(html) if end < 0 else end + 3
             elif tag in HIDDEN:
                 if not m[1] and not m[3].endswith("/"):
-                    close = _closing(tag).search(html, at)
-                    at = close.end() if close else len(html)
+                    if tag in RAW:
+                        close = _closing(tag).search(html, at)
+                        at = close.end() if close else len(html)
+                    else:
+                        if tag not in ends:
+                            ends[tag] = _ends(tag, html)
+                        at = ends[tag].get(at, at)  # what follows an element that is never closed is text of the page
                 self._text.append(" ")
             elif tag == "a":
                 linked = not m[1]
@@ -117,6 +124,23 @@ def _closing(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}\s*>", re.IGNORECASE)
 
 
+@cache
+def _tags(tag: str) -> re.Pattern:
+    return re.compile(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.IGNORECASE)
+
+
+def _ends(tag: str, html: str) -> dict[int, int]:
+    """Where the elements of a kind end that have a closing tag of their own, by the end of their opening tag."""
+    waiting, ends = [], {}
+    for m in _tags(tag).finditer(html):
+        if not m[1]:
+            if not m[2].endswith("/"):
+                waiting.append(m.end())
+        elif waiting:
+            ends[waiting.pop()] = m.end()
+    return ends
+
+
 def describe(page: Page) -> np.ndarray:
     """Features of every element: kind, attribute words, depth, siblings, and the size and density of its subtree."""
     n = len(page.parents)

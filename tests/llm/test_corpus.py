@@ -123,6 +123,14 @@ def test_main_text_of_unseen_layouts():
     assert html.main_texts([None, "", "<article><p>A &amp; b\n c</p><script>x</script><p>D</article><footer>E</footer>"], model) == ["", "", "A & b c\n\nD"]
 
 
+@pytest.mark.parametrize("tag", sorted(html.HIDDEN - html.RAW))
+def test_hidden_elements_without_a_closing_tag_hide_nothing_after_them(tag):
+    texts = lambda page: [t for _, t in html.Page(page).blocks]
+    assert texts(f"<div><{tag} class='x'></div><p>One</p><p>Two</p>") == ["One", "Two"]
+    assert texts(f"<{tag}><p>One</p><{tag}>no</{tag.upper()} ><p>Two</p>") == ["One", "Two"]
+    assert texts(f"<p>One</p><{tag}>no<{tag}>no</{tag}>no<{tag}/></{tag}><p>Two</p>") == ["One", "Two"]
+
+
 def test_most_specific_rule_wins():
     trie = urls.RuleTrie([("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "org/fr/ab")])
     cases = {"http://a.Example.NET/en/1?x": "example.net/en/", "https://example.net/en": "net/", "http://example.net": None, "x://b.org/fr/abc": "org/fr/ab",
