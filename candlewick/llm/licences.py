@@ -25,7 +25,9 @@ NAMES = [
     ("CC0-1.0", (), ["CC0 1.0", "Creative Commons Zero v1.0 Universal"]),
 ] + [
     (f"CC-{short}-{{v}}", ("2.0", "2.5", "3.0", "4.0"), [f"CC {short} {{v}}", f"CC-{short}-{{v}}", f"Creative Commons {long} {{v}} License",
-                                                        f"Creative Commons {long} {{v}} International License"])
+                                                        f"Creative Commons {long} {{v}} International License",
+                                                        f"Creative Commons {long} {{v}} International", f"Creative Commons {long} {{v}}",
+                                                        f"Creative Commons {long} {{v}} Unported License", f"Creative Commons {long} {{v}} Unported"])
     for short, long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
                         ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 ]
@@ -42,24 +44,42 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "gpl2-header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl3-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "public-domain": "This is free and unencumbered software released into the public domain",
 }
+#: Sentences that name a holder, whose name stands at {}.
+OPEN_SENTENCES = [
+    (f"{start} {{}} {may} be used to endorse or promote products derived from this software without specific prior written permission", "bsd-names")
+    for start, may in (("Neither the", "may"), ("The name", "may not"), ("The names", "may not"))
+]
+#: Licences whose file headers differ only in the licence's name and version.
+HEADERS = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"),
+           ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+HEADER = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+PUBLISHED = "as published by the Free Software Foundation"
 #: Which sentences, in this order, make which licence. The longest sequence that fits decides.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition"]), ("MIT-0", ["mit-grant"]), ("ISC", ["isc-grant"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]), ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-header", "apache-copy"]), ("Apache-2.0", ["apache-header"]), ("MPL-2.0", ["mpl-header"]),
-    ("GPL-2.0-or-later", ["gpl2-header"]), ("GPL-3.0-or-later", ["gpl3-header"]), ("Unlicense", ["public-domain"]),
+    ("Unlicense", ["public-domain"]),
 ]
 
 _WORD = re.compile(r"\w+")
 _BEGINNING = re.compile(r"(?:\A|\n|[.:;!?]\s)(?=[^\w\n]{0,8}(\w+)[^\w\n]{1,8}(\w+))")
 _BOUNDARY = re.compile(r"[^\w]*?(?:[.:;!?\n]|\Z)")
+#: What else may follow a licence's name: a comma, bracket, quotation mark or dash, or a word that begins a clause.
+_CLAUSE_WORDS = ("and as at available because but by copyright except for found from if in included is licence license licences licenses on or please "
+                 "provided regardless see since so subject terms that the this to unless when where which while with you your")
+_CLAUSE = re.compile(rf"""\s*[,()\[\]"”/]|\s+[-–—&]|\s+(?:{_CLAUSE_WORDS.replace(" ", "|")})\b""", re.IGNORECASE)
+#: What stands between two licences of one notice.
+_FURTHER = re.compile(r"(?:\s+licen[cs]e)?(?:\s*[,/&]\s*|\s+)(?:(?:and/or|and|or)\s+)?(?:under\s+)?(?:(?:the|an?)\s+)?", re.IGNORECASE)
+#: Ways to add later versions to a licence's name, or to rule them out.
+_VERSIONS = {"": ("",), "-or-later": ("or later", "or newer", "or any later version", "or at your option any later version"), "-only": ("only",)}
 
 
 def normalised(sentence: str) -> tuple[str, ...]:
@@ -68,48 +88,85 @@ def normalised(sentence: str) -> tuple[str, ...]:
 
 
 @cache
-def knowledge() -> tuple[dict, dict]:
-    """(sentences by their first two words: [(words, identifier)], longest first; rules by their first identifier, longest first)."""
-    known, rules = dict((normalised(s), name) for name, s in SENTENCES.items()), list(RULES)
+def knowledge() -> tuple[dict, dict, dict, dict]:
+    """(sentences by their first two words: [(words, identifier)], longest first; rules by their first identifier, longest first;
+    names of licences, longest first; patterns of sentences with a holder by their first two words)."""
+    known, rules, named = dict((normalised(s), name) for name, s in SENTENCES.items()), list(RULES), {}
+    for spdx, kind, version in HEADERS:
+        for subject in ("program", "library", "software", "file", "package"):
+            header = HEADER.format(subject, kind)
+            known[normalised(f"{header} {PUBLISHED}; either version {version} of the License, or (at your option) any later version")] = f"header-{spdx}-or-later"
+            for only in (f"version {version} {PUBLISHED}", f"{PUBLISHED}, version {version}", f"{PUBLISHED}, version {version} of the License"):
+                known[normalised(f"{header} {only}")] = f"header-{spdx}-only"
+        rules += [(spdx + more, [f"header-{spdx}{more}"]) for more in ("-or-later", "-only")]
     for spdx, versions, names in NAMES:
         for version in versions or ("",):
-            licence = spdx.replace("{v}", version)
-            rules.append((licence, [f"notice-{licence}"]))
-            for name in names:
-                for spelled in {version, version.removesuffix(".0")}:
-                    called = name.replace("{v}", spelled)
-                    for subject in SUBJECTS:
-                        for verb in VERBS:
-                            for article in ("", "the", "a"):
-                                known[normalised(f"{subject} {verb} {article} {called}")] = f"notice-{licence}"
-                    known[normalised(f"SPDX-License-Identifier {called}")] = f"notice-{licence}"
+            for more, endings in _VERSIONS.items() if "GPL" in spdx else [("", ("",))]:
+                licence = spdx.replace("{v}", version) + more
+                rules.append((licence, [f"notice-{licence}"]))
+                named[normalised(licence)] = f"notice-{licence}"
+                for name in names:
+                    for spelled in {version, version.removesuffix(".0")}:
+                        for ending in endings:
+                            named[normalised(f"{name.replace('{v}', spelled)} {ending}")] = f"notice-{licence}"
+    for words, notice in named.items():
+        for subject in SUBJECTS:
+            for verb in VERBS:
+                for article in ("", "the", "a"):
+                    known[normalised(f"{subject} {verb} {article}") + words] = notice
+        known[normalised("SPDX-License-Identifier") + words] = notice
     sentences: dict = {}
     for words, name in sorted(known.items(), key=lambda item: -len(item[0])):
         sentences.setdefault(words[:2], {}).setdefault(len(words), {})[words] = name
+    by_length: dict = {}
+    for words, name in sorted(named.items(), key=lambda item: -len(item[0])):
+        by_length.setdefault(len(words), {})[words] = name
     by_first: dict = {}
     for licence, names in sorted(rules, key=lambda rule: -len(rule[1])):
         by_first.setdefault(names[0], []).append((licence, names))
-    return sentences, by_first
+    patterns: dict = {}
+    for sentence, name in OPEN_SENTENCES:
+        head, tail = map(normalised, sentence.split("{}"))
+        pattern = r"\W+".join(head) + r"\W.{1,400}?\W" + r"\W+".join(tail) + r"\b"
+        patterns.setdefault(head[:2], []).append((re.compile(pattern, re.IGNORECASE | re.DOTALL), name))
+    return sentences, by_first, by_length, patterns
+
+
+def _known_at(text: str, start: int, lengths: dict) -> tuple[int, str] | None:
+    """(end, identifier) of the longest known sentence or name that begins at ``start`` and is complete there."""
+    words, ends = [], []
+    for word in _WORD.finditer(text, start):
+        words.append(word[0].lower())
+        ends.append(word.end())
+        if len(words) == max(lengths):
+            break
+    for n, sentences in lengths.items():
+        name = sentences.get(tuple(words[:n])) if n <= len(words) else None
+        if name and (_BOUNDARY.match(text, ends[n - 1]) or name.startswith("notice-") and _CLAUSE.match(text, ends[n - 1])):
+            return ends[n - 1], name
+    return None
 
 
 def sentence_ids(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, identifier) of every known licence sentence; sentences begin after a stop or on a new line and may be wrapped."""
-    known, found, free = knowledge()[0], [], 0
+    """(start, end, identifier) of every known licence sentence; sentences begin after a stop or on a new line and may be wrapped.
+
+    A notice that names several licences counts once for each.
+    """
+    (known, _, names, patterns), found, free = knowledge(), [], 0
     for m in _BEGINNING.finditer(text):
-        lengths = known.get((m[1].lower(), m[2].lower()))
-        if lengths and m.start(1) >= free:
-            words, ends = [], []
-            for word in _WORD.finditer(text, m.start(1)):
-                words.append(word[0].lower())
-                ends.append(word.end())
-                if len(words) == max(lengths):
-                    break
-            for n, sentences in lengths.items():
-                name = sentences.get(tuple(words[:n])) if n <= len(words) else None
-                if name and _BOUNDARY.match(text, ends[n - 1]):
-                    free = ends[n - 1]
-                    found.append((m.start(1), free, name))
-                    break
+        first = m[1].lower(), m[2].lower()
+        if m.start(1) < free or first not in known and first not in patterns:
+            continue
+        start = m.start(1)
+        hit = _known_at(text, start, known[first]) if first in known else None
+        if not hit:
+            hit = next(((p.end(), name) for pattern, name in patterns.get(first, []) if (p := pattern.match(text, start))), None)
+        while hit:
+            free, name = hit
+            found.append((start, free, name))
+            further = _FURTHER.match(text, free) if name.startswith("notice-") else None
+            start = further.end() if further else free
+            hit = _known_at(text, start, names) if further and text[start:start + 1].isalnum() else None
     return found
 
 

@@ -158,6 +158,26 @@ def test_licences_in_notices_and_wrapped_texts():
     assert names(bsd + ".") == ["BSD-2-Clause"] and names(f"{bsd}.\n{licences.SENTENCES['bsd-names']}.") == ["BSD-3-Clause"]
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Licensed under the MIT License, see LICENSE", ["MIT"]),
+    ("This project is licensed under the MIT License - see the file", ["MIT"]),
+    ("Released under the Apache License 2.0 (the text is below)", ["Apache-2.0"]),
+    ("Licensed under the MIT license or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
+    ("SPDX-License-Identifier: MIT OR BSD-3-Clause", ["MIT", "BSD-3-Clause"]),
+    ("Licensed under GPLv2 or later.", ["GPL-2.0-or-later"]),
+    ("Licensed under the MIT style guide.", []),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free "
+     "Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free "
+     "Software Foundation, either version 3 of the License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+    (".\n".join([licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary")] + [
+        licences.SENTENCES["bsd-names"].replace("the copyright holder", "Google Inc.") + "."]), ["BSD-3-Clause"]),
+])
+def test_licences_in_common_headers_and_longer_notices(text, found):
+    assert [x for *_, x in licences.licences(text)] == found
+
+
 def test_many_kinds_of_bare_symbols_count_by_their_share():
     symbols = [chr(0x2190 + k) for k in range(60)]
     share = lambda text: quality.measure(text)[quality.MEASURES.index("bare_symbols")]
