@@ -87,7 +87,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of rows that repeat an id and its text, one stays."""
-    judged = exact_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("_id"), F.col("kept").cast("int").alias("stay"))
+    judged = exact_duplicates(docs, id_col, text_col, **options).select(
+        F.col(id_col).alias("_id"), F.col("kept").cast("int").alias("stay"), F.col("text_sha256").alias("_sha"))
     counts = judged.groupBy("_id").agg(F.count("*").alias("rows"), F.sum("stay").alias("stay"))
     # Written first, so that Spark knows how few ids these are before it decides whether the texts have to move.
     marked = written(counts.where("stay = 0 or rows > 1"), "exact_copies")
@@ -98,5 +99,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return left
     same = left[id_col].eqNullSafe(unclear["_id"])
     text = "_" + max(docs.columns, key=len)  # longer than any column's name
-    alike = left.join(unclear, same, "left_semi").withColumn(text, lower_ascii(F.col(text_col))).dropDuplicates([id_col, text])
+    sha = F.sha2(lower_ascii(F.col(text_col)).cast("binary"), 256)
+    alike = left.join(unclear, same, "left_semi").withColumn(text, sha).dropDuplicates([id_col, text])
+    kept = written(judged.where("stay = 1").join(unclear.withColumnRenamed("_id", "_shared"), F.expr("_id <=> _shared"), "left_semi"), "exact_copies")
+    alike = alike.join(kept, alike[id_col].eqNullSafe(kept["_id"]) & (alike[text] == kept["_sha"]), "left_semi")
     return left.join(unclear, same, "left_anti").union(alike.drop(text))

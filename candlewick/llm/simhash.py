@@ -164,27 +164,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an empty table gives an empty result; null ids never name a component that has another id. Other
     columns of ``docs`` are ignored.
     """
+    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
+    return _grouped(docs, id_col, text_col, shingle_words, radius).select(
+        F.col("id").alias(id_col), digits.alias("fingerprint"), F.col("first.id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """(id, hash of the text, print, first) of every row, where ``first`` has the smallest id of the row's component and,
+    of the texts with that id, the smallest hash."""
     ship_package(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
 
     def prints(batches):
         for batch in in_slices(batches):
             values = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values.view(np.int64))], names=["id", "hash", "print"])
 
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = written(texts.mapInArrow(prints, f"id {kind}, print long"), "fingerprints")
-    distinct = written(rows.groupBy("print").agg(F.min("id").alias("least")), "fingerprints")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_hash"))
+    rows = written(texts.mapInArrow(prints, f"id {kind}, hash long, print long"), "fingerprints")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")
+    distinct = written(rows.groupBy("print").agg(F.min(order).alias("least")), "fingerprints")
     roots = connected_components(near_links(distinct.select("print"), radius)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     rooted = written(rooted, "fingerprints")
-    named = join_hot(rooted, rooted.groupBy("root").agg(F.min("least").alias("component_id")), ["root"]).select("print", "component_id")
-    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return join_hot(rows, named, ["print"]).select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
+    named = join_hot(rooted, rooted.groupBy("root").agg(F.min("least").alias("first")), ["root"]).select("print", "first")
+    return join_hot(rows, named, ["print"]).select("id", "hash", "print", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that carry their component's smallest id, with all their columns; rows without an id stay."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(written(gone, "near_duplicates"), id_col, "left_anti").select(*docs.columns)
+    """One document of each component, with all its columns: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by id and text, so those that repeat both stay or go together.
+    """
+    found = _grouped(docs, id_col, text_col, **options)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))
+    gone = written(found.where(~stays).select(F.col("id").alias("_id"), F.col("hash").alias("_hash")).distinct(), "near_duplicates")
+    same = docs[id_col].eqNullSafe(gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_hash"])
+    return docs.join(gone, same, "left_anti")

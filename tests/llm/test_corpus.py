@@ -95,6 +95,15 @@ def test_near_copies_share_a_component(docs):
     assert simhash.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_copies_are_told_from_other_texts_with_the_same_id(spark):
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    left = exact.drop_exact_duplicates(table([(1, "a b"), (1, "c d"), (1, "C d"), (2, "A b"), (None, "a b"), (None, "e")])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in left) == [(0, "e"), (1, "c d"), (2, "a b")]
+    near, other = BASE[3] + " end", BASE[2]
+    left = simhash.drop_near_duplicates(table([(1, BASE[3]), (7, near), (7, other), (None, near), (None, "alone")]), radius=5).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, "alone"), (1, BASE[3]), (7, other)]
+
+
 def test_plain_spans_match_their_patterns():
     text = "a@b.c@d.e.f 1.2.3.4.5.6.7.8 999.1.1.1 4111 1111-1111 1111 +49 (30) 1234-5678 +1 2 x@y @z.a 01.002.3.4 +1234567890-" * 3
     spans = []
