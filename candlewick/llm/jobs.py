@@ -15,6 +15,9 @@ from candlewick.llm.licences import scan_licences
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.pii import KINDS, find_personal_data
 from candlewick.llm.quality import score_quality
+from candlewick.llm.search import search
+from candlewick.llm.secrets import KINDS as SECRET_KINDS
+from candlewick.llm.secrets import find_secrets
 from candlewick.llm.simhash import near_duplicates
 from candlewick.llm.urls import judge_urls
 
@@ -82,3 +85,17 @@ def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decode_documents(encoded, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each known format, their digest, and all spans found."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spell = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, SECRET_KINDS[:3]), F.sha2(spell(known), 256).alias("base_sha256"), spell(F.col("secrets")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item, to find leaked or related passages."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
