@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.batches import in_slices
-from candlewick.workspace import ship_package
+from candlewick.workspace import ship_package, written
 
 KINDS = ("assign", "access", "hex", "novel")
 FOUND = "array<struct<kind string, start int, end int, novelty double>>"
@@ -74,9 +74,9 @@ def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = 1
     ship_package(docs.sparkSession)
     counts = docs.select(F.col(text_col).alias("_text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     weight = F.col("n") * F.char_length("word")
-    top = counts.where("n > 1").orderBy(weight.desc(), "word").limit(size // 5).collect()  # a word and its space take 5 bytes at least
+    top = counts.where("n > 1").orderBy(weight.desc(), "word").limit(size // 5)  # a word and its space take 5 bytes at least
     words, room = [], size
-    for row in top:
+    for row in sorted(written(top, "identifiers").collect(), key=lambda r: (-r.n * len(r.word), r.word)):  # collected unwritten, every task sends as many
         room -= len(row.word.encode()) + 1
         if room < 0:
             break
