@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.tables import table_path
+from candlewick.sources.tables import read_table, table_path
 from candlewick.sources.topic import read_topic_stream
 from candlewick.streaming import ingest as I
+from candlewick.streaming import resume as R
 from candlewick.workspace import new_run_dir
 
 
@@ -56,3 +57,12 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend signals kept current from the stream, refreshed for the symbols each batch touched."""
     return I.current_trends(spark, f"{upsert(spark, data_dir, trends=True)}/trends")
+
+
+def resumed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic records that earlier runs have not landed, from the offsets they recorded for each partition."""
+    run_dir = new_run_dir(spark, "resumed_ingest")
+    log = read_table(spark, data_dir, "offset_log")
+    query = R.start_resumed_ingest(_stream(spark, data_dir), log, f"{run_dir}/price_rows", f"{run_dir}/checkpoint", run="first", available_now=True)
+    query.awaitTermination()
+    return R.read_resumed(spark, f"{run_dir}/price_rows")

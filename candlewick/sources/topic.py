@@ -42,17 +42,21 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
                       max_files_per_trigger: int | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """The topic as a stream from the earliest offset.
 
     ``path`` is a landed Parquet file or a folder of them. The file source only watches folders, so
     a single file is streamed as its folder filtered to that file's name. From Kafka,
-    ``max_offsets_per_trigger`` bounds each micro-batch so a backlog is worked off in steps.
+    ``max_offsets_per_trigger`` bounds each micro-batch so a backlog is worked off in steps, and
+    ``starting_offsets`` may name an offset for every partition; where the topic no longer holds it, the
+    next record held comes first.
     """
     if kafka_options is not None:
         reader = (spark.readStream.format("kafka").options(**kafka_options)
-                  .option("startingOffsets", "earliest")
+                  .option("startingOffsets", starting_offsets)
                   .option("minPartitions", spark.sparkContext.defaultParallelism))
+        if starting_offsets != "earliest":
+            reader = reader.option("failOnDataLoss", "false")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()

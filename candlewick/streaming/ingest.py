@@ -15,11 +15,11 @@ once however the stream is cut into batches or restarted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.functions.messages import decode_basic, decode_full, to_table_columns
+from candlewick.functions.messages import decode_basic, decode_full, keyed_date, to_table_columns
 from candlewick.operators import bars as B
 from candlewick.operators import series as S
 from candlewick.operators import topic_health as H
@@ -32,7 +32,7 @@ def _bucket(symbol: str = "symbol", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
@@ -43,7 +43,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch folders under ``path`` as one table with a ``batch`` column, or None before the first."""
     if not _exists(spark, path):
         return None
@@ -60,31 +60,46 @@ def price_rows_of(batch: DataFrame, basic: bool = False) -> DataFrame:
     return to_table_columns(decode_full(batch))
 
 
+def land_batch(batch: DataFrame, path: str, basic: bool = False, keep: list[str] | None = None, title: str | None = None) -> None:
+    """Write the price-table rows of a batch to ``path``, in place of what an earlier try left there.
+
+    With a ``title``, print it with the number of records, of corrupt ones and (but for the basic decoder,
+    whose rows have no symbol) of usable bars, then the rows' schema and the first 5. The counts are taken
+    while the rows are written, so nothing is decoded twice.
+    """
+    counts = [F.count(F.lit(1)).alias("records"), F.count_if("is_corrupt").alias("corrupt")]
+    if basic:
+        rows = decode_basic(batch, keep=keep)
+    else:
+        rows = to_table_columns(decode_full(batch, keep=keep), keep=keep, extra=["is_corrupt"])
+        counts.append(F.count_if(F.col("symbol").isNotNull() & keyed_date("date").isNotNull()).alias("keyed"))
+    seen = Observation()
+    rows.observe(seen, *counts).drop("is_corrupt").write.mode("overwrite").parquet(path)
+    if title:
+        print(title, *[f"{name}={n}" for name, n in seen.get.items()])
+        landed = batch.sparkSession.read.parquet(path)
+        landed.printSchema()
+        landed.show(5, truncate=False)
+
+
 def start_append_ingest(stream: DataFrame, table_dir: str | None, checkpoint_dir: str, basic: bool = False,
                         preview: bool = True, available_now: bool = False,
                         jdbc_options: dict | None = None) -> StreamingQuery:
     """Append every record of the topic stream to the price table at ``table_dir``.
 
-    With ``preview`` each batch's schema and first 5 rows are printed before it is written. With
+    With ``preview`` each landed batch's counts, schema and first 5 rows are printed. With
     ``jdbc_options`` each batch is appended to the relational price table instead; a database append
     cannot be replaced by batch id, so a replayed batch may land twice there, and readers resolve
     repeats (``operators.bars.price_table_bars``).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if preview:
-            # Decoded straight from the batch, so showing 5 rows decodes only the first few records.
-            sample = price_rows_of(batch, basic)
-            print(f"batch {batch_id}")
-            sample.printSchema()
-            sample.show(5, truncate=False)
-        rows = price_rows_of(batch, basic)
         if jdbc_options is not None:
-            append_price_rows(rows, jdbc_options)
+            append_price_rows(price_rows_of(batch, basic), jdbc_options)
         else:
-            rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+            land_batch(batch, f"{table_dir}/batch={batch_id}", basic, title=f"batch {batch_id}" if preview else None)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 FULL_TABLE_DDL = ("date string, open double, high double, low double, close double, adj_close double, "
@@ -95,7 +110,7 @@ BASIC_TABLE_DDL = "Date string, Open double, High double, Low double, Close doub
 def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> DataFrame:
     """The landed table: the rows of every committed batch."""
     ddl = BASIC_TABLE_DDL if basic else FULL_TABLE_DDL
-    landed = _read_batches(spark, table_dir)
+    landed = read_batches(spark, table_dir)
     if landed is None:
         return spark.createDataFrame([], ddl)
     return landed.select(*[c.split(" ")[0] for c in ddl.split(", ")])
@@ -153,7 +168,7 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
                 current_trends(spark, trend_dir, before=batch_id).write.mode("overwrite").parquet(f"{trend_dir}/base/upto={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 UPSERT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume",
@@ -176,7 +191,7 @@ def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
     if snapshots:
         parts.append(spark.read.option("basePath", f"{table_dir}/base/upto={upto}")
                      .parquet(f"{table_dir}/base/upto={upto}"))
-    deltas = _read_batches(spark, f"{table_dir}/delta")
+    deltas = read_batches(spark, f"{table_dir}/delta")
     if deltas is not None:
         parts.append(deltas.where(F.col("batch") > upto).drop("batch"))
     if not parts:
@@ -194,7 +209,7 @@ def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    q = _read_batches(spark, f"{table_dir}/quarantine")
+    q = read_batches(spark, f"{table_dir}/quarantine")
     return None if q is None else q.drop("batch")
 
 
@@ -205,7 +220,7 @@ def current_trends(spark: SparkSession, trend_dir: str, before: int | None = Non
     parts = []
     if snapshots:
         parts.append(spark.read.parquet(f"{trend_dir}/base/upto={upto}").withColumn("batch", F.lit(upto)))
-    batches = _read_batches(spark, f"{trend_dir}/batch")
+    batches = read_batches(spark, f"{trend_dir}/batch")
     if batches is not None:
         parts.append(batches.where(F.col("batch") > upto))
     if not parts:
