@@ -63,17 +63,24 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+# A nested object or array that holds no other, with what stands before it. Braces inside strings don't count.
+_INNERMOST = r"""([:\[,][ \t\r\n]*)[{\[](?:[^{}\[\]"']++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+[}\]]"""
+
+
+def _top_level(text: Column) -> Column:
+    """The text with all nested objects and arrays replaced by null, so that a search finds only the record's own fields."""
+    openings = F.regexp_count(text, F.lit(r"[{\[]"))
+    flat = F.reduce(F.sequence(F.lit(2), openings), text, lambda t, _: F.regexp_replace(t, _INNERMOST, "$1null"))
+    return F.when(openings > 1, flat).otherwise(text)
+
+
 def _key_pattern(key: str) -> str:
-    return "[\"']" + re.escape(key) + "[\"']\\s*:\\s*"
+    return "[{,]\\s*[\"']" + re.escape(key) + "[\"']\\s*:\\s*"
 
 
 def _quoted_value(text: Column, key: str) -> Column:
     """The key's value is a quoted string in the raw text."""
-    return text.rlike(_key_pattern(key) + "[\"']")
-
-
-def _has_key(text: Column, key: str) -> Column:
-    return text.rlike(_key_pattern(key))
+    return _top_level(text).rlike(_key_pattern(key) + "[\"']")
 
 
 def _is_blank(value: Column) -> Column:
@@ -172,7 +179,7 @@ def decode_basic(df: DataFrame, value: str = "value", keep: list[str] | None = N
         quoted_any = quoted_any | quoted
         out.append(F.when(usable, v).alias(f))
     vol = m["Volume"]
-    as_written = F.nullif(F.regexp_extract(t, _VOLUME_NUMBER, 1), F.lit(""))
+    as_written = F.nullif(F.regexp_extract(_top_level(t), _VOLUME_NUMBER, 1), F.lit(""))
     vol = F.when(vol.rlike("[.eE]"), F.coalesce(as_written, vol)).otherwise(vol)
     out.append(F.when(usable, vol).alias("Volume"))
     corrupt = F.when(F.col("_blank"), False).otherwise(
@@ -196,8 +203,8 @@ def decode_demo(df: DataFrame, value: str = "value", keep: list[str] | None = No
     staged = _parse_once(df, keep, value, F.from_json(F.col(value).cast("string"), schema, JSON_OPTIONS))
     t, m = F.col("_text"), F.col("_m")
     price, quoted = _number_field(t, m, "price")
-    # The raw text may have the word in a nested object or a value, so the keys themselves are asked.
-    dated = F.when(_has_key(t, "Date"), F.map_contains_key(F.from_json(t, "map<string,string>", JSON_OPTIONS), "Date")).otherwise(False)
+    # The raw text may have the word in a value, so the keys themselves are asked.
+    dated = F.when(t.contains("Date"), F.map_contains_key(F.from_json(t, "map<string,string>", JSON_OPTIONS), "Date")).otherwise(False)
     qualifies = (
         ~F.col("_blank")
         & m["symbol"].isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bar date is written YYYY-MM-DD, alone or followed by a space or 'T' and a time part.
-DATE_PREFIX_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+DATE_PREFIX_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -32,7 +32,7 @@ def leading_date(text: str | Column) -> Column:
 def strict_date(text: str | Column) -> Column:
     """The day of a string that is exactly 'YYYY-MM-DD', else NULL."""
     t = col_(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def nan_to_null(c: str | Column) -> Column:

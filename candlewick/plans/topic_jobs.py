@@ -8,6 +8,7 @@ from candlewick.functions.messages import decode_basic, decode_demo, decode_full
 from candlewick.operators import bars as B
 from candlewick.operators import reconcile as R
 from candlewick.operators import topic_health as H
+from candlewick.operators.recovery import add_once, recovered_bars
 from candlewick.sources.tables import read_table, table_path
 from candlewick.sources.topic import read_topic
 from candlewick.workspace import new_run_dir, written
@@ -46,6 +47,19 @@ def corrupt_messages(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     return spark.read.parquet(f"{path}/quarantine")
 
 
+def recover_messages(spark: SparkSession, data_dir: str, repair_dir: str | None = None) -> DataFrame:
+    """Bars recovered from the quarantined records, added once to the price table's repairs under ``repair_dir``.
+
+    Records that stay unusable are written to the quarantine beside them. Returns the repairs.
+    """
+    path = repair_dir or new_run_dir(spark, "recover_messages")
+    unusable = written(H.quarantine(_status(spark, data_dir)), "quarantine")
+    repairs = add_once(recovered_bars(unusable), f"{path}/repairs")
+    left = unusable.join(repairs, ["partition", "offset"], "left_anti")
+    left.write.mode("overwrite").parquet(f"{path}/quarantine")
+    return repairs
+
+
 def keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records that can become a bar (a symbol and a valid date), with their coordinates."""
     return B.keyed_records(topic(spark, data_dir))

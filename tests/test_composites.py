@@ -256,7 +256,7 @@ def test_merge_canonical_bars_takes_first_source_by_priority(spark, folder):
     assert got.keys() == holders.keys()
     for k, hs in holders.items():
         assert got[k]["source"] == hs[0][0] and got[k]["sources"] == len(hs)
-        assert R.same(got[k]["close"], hs[0][1])
+        assert R.same(got[k]["close"], next((close for _, close in hs if close is not None), None))
 
 
 def test_price_table_quality_counts(spark, folder):

@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from candlewick.functions.messages import decode_demo, decode_full
+from candlewick.functions.messages import decode_basic, decode_demo, decode_full
 from candlewick.functions.payloads import classify_payloads
-from candlewick.functions.scalars import money_label, percent_label
+from candlewick.functions.scalars import leading_date, money_label, percent_label, strict_date
 from candlewick.operators.forest import FEATURES, forest_forecast
 from candlewick.operators.reconcile import merge_sources
 from candlewick.plans.price_jobs import latest_models, store_models
@@ -23,6 +23,25 @@ def test_a_message_is_exactly_one_object(spark, text, corrupt):
     assert (row["symbol"] is None) == corrupt
 
 
+@pytest.mark.parametrize("text, open_, corrupt", [
+    ('{"Open":NaN,"n":{"Open":"NaN"}}', "nan", False), ('{"n":{"Open":NaN},"Open":"NaN"}', "None", True), ('{"Open":-Infinity,"n":["Open"]}', "-inf", False)])
+def test_a_nested_field_never_changes_a_price(spark, text, open_, corrupt):
+    row = decode_full(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+    assert (str(row["Open"]), row["is_corrupt"]) == (open_, corrupt)
+
+
+@pytest.mark.parametrize("text, volume", [
+    ('{"x":{"Volume": 1.5},"Volume": 2.50}', "2.50"), ('{"x":[[{"Volume": 1.5}, {"Volume":[1.7]}]],"Volume": 2.50}', "2.50"),
+    ('{"x":"}{","Volume": 2.50,"y":{}}', "2.50"), ('{"x":' + "[" * 40 + "]" * 40 + ',"Volume":1.50}', "1.50")])
+def test_the_basic_volume_is_that_of_the_top_level_as_written(spark, text, volume):
+    assert decode_basic(spark.createDataFrame([(text.encode(),)], "value binary")).first()["Volume"] == volume
+
+
+def test_a_date_may_not_end_in_a_line_break(spark):
+    texts = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",), ("2024-01-02 \n",)], "t string")
+    assert [tuple(map(bool, r)) for r in texts.select(leading_date("t"), strict_date("t")).collect()] == [(True, True), (False, False), (True, False)]
+
+
 def test_demo_messages_may_mention_a_date_below_the_top_level(spark):
     texts = ['{"symbol": "AA", "price": 1.5, "more": {"Date": "x"}}', '{"symbol": "AA", "price": 1.5, "Date": null}']
     rows = decode_demo(spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "value binary")).collect()
@@ -34,7 +53,7 @@ def _body(value: str, after: str = "") -> str:
     return f'{{"Time Series (Daily)": {{"2024-01-02": {day}}}}}{after}'
 
 
-@pytest.mark.parametrize("body, kind", [(_body('"1.5"'), None), (_body("1.5"), "bad_value"), (_body('"1.5\\n"'), "bad_value"),
+@pytest.mark.parametrize("body, kind", [(_body('"1.5"'), None), (_body("1.5"), "bad_value"), (_body('"1.5\\n"'), "bad_value"), (_body('"' + "9" * 400 + '"'), "bad_value"),
                                         (_body('"1.5"', '{"a": 1}'), "bad_json")])
 def test_payload_numbers_are_text_in_one_object(spark, body, kind):
     payloads = spark.createDataFrame([(1, "AA", 200, body)], "request_id long, symbol string, http_status int, body string")
