@@ -112,3 +112,36 @@ def linear_forecast(split: DataFrame, fit: DataFrame, keys: Keys = SYMBOL) -> Da
     change = F.try_divide(prediction - F.col("current_close"), F.col("current_close")) * 100
     return out.select(*keys, prediction.alias("prediction"), "r2", "current_close",
                       change.alias("change_pct"), F.date_add("last_date", 1).alias("forecast_date"))
+
+
+def backtest(bars: DataFrame, keys: Keys = SYMBOL, test_fraction: float = 0.2, min_pairs: int = 10) -> DataFrame:
+    """The forecast that ``linear_forecast`` would have made on every past day from the bars known by then: (keys, date,
+    prediction, last_close, actual), where ``actual`` is the close of the next bar.
+
+    A day's model is fitted to the oldest pairs known that day, so it is one of the fits of a running aggregate
+    over the pairs: each series is passed over once, and every day looks up its fit by the number of pairs.
+    """
+    w = by_date(keys)
+    so_far, earlier = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    staged = bars.select(*keys, "date", "close", F.lag("close").over(w).alias("x"), F.lead("close").over(w).alias("y"),
+                         F.lead("date").over(w).isNotNull().alias("_past"), _all_present(ALL_BAR_COLUMNS).alias("_complete"))
+    pair = F.col("_complete") & F.col("x").isNotNull() & F.col("y").isNotNull()
+    only = lambda c: F.when(pair, F.col(c))
+    flat = F.min(only("x")).over(so_far) == F.max(only("x")).over(so_far)
+    staged = staged.select(
+        *keys, "date", "close", "y", "_past", pair.alias("_pair"), F.count_if(pair).over(so_far).alias("_size"),
+        F.count_if(pair).over(earlier).alias("_n"), F.last(only("close"), ignorenulls=True).over(earlier).alias("_input"),
+        F.when(flat, 0.0).otherwise(F.regr_slope(only("y"), only("x")).over(so_far)).alias("slope"),
+        F.when(flat, F.avg(only("y")).over(so_far)).otherwise(F.regr_intercept(only("y"), only("x")).over(so_far)).alias("intercept"))
+    fits = staged.where("_pair").select(*keys, "_size", "slope", "intercept")
+    days = staged.where(F.col("_past") & (F.col("_n") >= min_pairs)).select(
+        *keys, "date", "close", "y", "_input", (F.col("_n") - F.ceil(F.lit(test_fraction) * F.col("_n"))).alias("_size"))
+    return days.join(fits, [*keys, "_size"]).select(
+        *keys, "date", (F.col("intercept") + F.col("slope") * F.col("_input")).alias("prediction"), F.col("close").alias("last_close"), F.col("y").alias("actual"))
+
+
+def backtest_errors(tested: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
+    """Per series the mean absolute error of the forecast and of repeating the last close, over the days that have all three."""
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual")))
+    return tested.dropna(subset=["last_close", "actual"]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("days"), error("prediction").alias("model_error"), error("last_close").alias("repeat_error"))

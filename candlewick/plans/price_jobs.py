@@ -140,6 +140,18 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.unionByName(point)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-day linear forecast replayed for every past day of every symbol, with what the close then was.
+
+    Each symbol's mean errors, of the forecast and of repeating the last close, are written beside the result.
+    """
+    run_dir = new_run_dir(spark, "forecast_backtest")
+    L.backtest(price_bars(spark, data_dir)).write.parquet(f"{run_dir}/days")
+    tested = spark.read.parquet(f"{run_dir}/days")
+    L.backtest_errors(tested).write.parquet(f"{run_dir}/errors")
+    return tested
+
+
 MODEL_DDL = ("symbol string, slope double, intercept double, n_train int, r2 double, fitted_at timestamp, run_id string")
 
 
