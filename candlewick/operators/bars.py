@@ -98,16 +98,21 @@ def topic_bars(topic: DataFrame) -> DataFrame:
     return newest_per_key(keyed_records(topic))
 
 
+def history_rows(history_files: DataFrame) -> DataFrame:
+    """Downloaded rows with calendar dates and NaN as NULL."""
+    return history_files.select(
+        "symbol", F.col("date").cast("date").alias("date"),
+        *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], F.col("volume").cast("long").alias("volume"),
+        "download_id", "downloaded_at",
+    )
+
+
 def history_bars(history_files: DataFrame) -> DataFrame:
     """Bars from downloaded histories: per (symbol, day) the copy of the latest download wins.
 
     Columns: symbol, date, open, high, low, close, adj_close, volume, download_id, downloads.
     """
-    rows = history_files.select(
-        "symbol", F.col("date").cast("date").alias("date"),
-        *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], F.col("volume").cast("long").alias("volume"),
-        "download_id", "downloaded_at",
-    )
+    rows = history_rows(history_files)
     winner = F.max(F.struct("downloaded_at", "download_id", *BAR_COLUMNS)).alias("w")
     return (rows.groupBy("symbol", "date").agg(winner, F.count(F.lit(1)).alias("downloads"))
             .select("symbol", "date", *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS],

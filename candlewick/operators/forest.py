@@ -136,6 +136,15 @@ def forest_forecast(features: DataFrame, keys: Keys = SYMBOL, trees: int = 100)
 
     This re-estimates a close the forest was trained on; it is not a forecast of a future bar.
     """
+    fitted = forest_estimates(features, keys, trees)
+    predicted = round2("raw_prediction")
+    change = F.try_divide(predicted - F.col("last_close"), F.col("last_close")) * 100
+    return fitted.select(*keys, predicted.alias("predicted_close"), round2("raw_accuracy").alias("accuracy"),
+                         "last_close", change.alias("change_percent"), "n_train")
+
+
+def forest_estimates(features: DataFrame, keys: Keys = SYMBOL, trees: int = 100) -> DataFrame:
+    """The unrounded estimates behind ``forest_forecast``: (keys, raw_prediction, raw_accuracy, last_close, n_train)."""
     keys = list(keys)
     key_types = {f.name: f.dataType.simpleString() for f in features.schema.fields if f.name in keys}
     schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + (
@@ -153,11 +162,7 @@ def forest_forecast(features: DataFrame, keys: Keys = SYMBOL, trees: int = 100)
         return pd.DataFrame(row)
 
     ship_package(features.sparkSession)
-    fitted = partition_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
-    predicted = round2("raw_prediction")
-    change = F.try_divide(predicted - F.col("last_close"), F.col("last_close")) * 100
-    return fitted.select(*keys, predicted.alias("predicted_close"), round2("raw_accuracy").alias("accuracy"),
-                         "last_close", change.alias("change_percent"), "n_train")
+    return partition_series(features, keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def ols_five_features(features: DataFrame, keys: Keys = SYMBOL) -> DataFrame:

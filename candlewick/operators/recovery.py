@@ -78,12 +78,3 @@ def recovered_bars(quarantined: DataFrame) -> DataFrame:
     names = {column: field for field, column in TABLE_NAMES.items()}
     return found.where(F.col("symbol").isNotNull() & day.isNotNull()).select(
         "partition", "offset", "symbol", day.alias("date"), *[nan_to_null(F.col(f"`{names[c]}`")).alias(c) for c in PRICES], F.col("Volume").alias("volume"))
-
-
-def add_once(bars: DataFrame, table_dir: str) -> DataFrame:
-    """Append to the table at ``table_dir`` the bars whose record is not in it yet; returns the table."""
-    spark = bars.sparkSession
-    bars.limit(0).write.mode("append").parquet(table_dir)  # makes the table on the first run
-    known = spark.read.schema(bars.schema).parquet(table_dir).select("partition", "offset")
-    bars.join(known, ["partition", "offset"], "left_anti").select(*bars.columns).write.mode("append").parquet(table_dir)
-    return spark.read.schema(bars.schema).parquet(table_dir)

@@ -136,3 +136,22 @@ def late_arrivals(keyed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(late).alias("late_records"),
         F.coalesce(F.max(F.when(late, lag_days)), F.lit(0)).cast("int").alias("max_lag_days"))
+
+
+def ingest_runs(log: DataFrame, records: DataFrame, block: int = 10_000) -> DataFrame:
+    """What each range of the offset ``log`` holds of ``records`` (topic, partition, offset, is_corrupt, keyed).
+
+    Ranges may overlap, so each is cut into blocks of offsets that records join by number; no partition of the
+    topic meets all its ranges. Offsets beyond those still held are counted as missing, not cut into blocks.
+    """
+    key = ["topic", "partition", "batch_id"]
+    held = records.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    ranges = log.join(held, ["topic", "partition"]).select(*key, F.greatest("from_offset", "low").alias("start"), F.least("until_offset", F.col("high") + 1).alias("end"))
+    number = lambda c: F.floor(c / block)
+    pieces = ranges.where("start < end").withColumn("block", F.explode(F.sequence(number(F.col("start")), number(F.col("end") - 1))))
+    inside = records.withColumn("block", number(F.col("offset"))).join(pieces, ["topic", "partition", "block"]).where("offset >= start AND offset < end")
+    counts = inside.groupBy(*key).agg(F.count(F.lit(1)).alias("records"), F.count_if("is_corrupt").alias("corrupt"), F.count_if("keyed").alias("keyed"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    length = F.greatest(F.col("until_offset") - F.col("from_offset"), F.lit(0))
+    return log.join(counts, key, "left").select(*key, F.col("committed_at").isNotNull().alias("landed"), *map(count, ("records", "corrupt", "keyed")),
+                                                (length - F.coalesce("records", F.lit(0))).alias("missing"))

@@ -19,6 +19,8 @@ from candlewick.operators import linear as L
 from candlewick.operators import quality as Q
 from candlewick.operators import series as S
 from candlewick.operators import summary as SU
+from candlewick.operators.cross_validation import cross_validated_fit as cross_validate
+from candlewick.operators.joint_forest import compare_forests
 from candlewick.operators.regression import fit_least_squares
 from candlewick.sources.tables import read_table
 from candlewick.workspace import new_run_dir
@@ -193,6 +195,16 @@ def forest_forecast(spark: SparkSession, data_dir: str, trees: int = 100) -> Dat
     return FO.forest_forecast(forest_features(spark, data_dir), trees=trees)
 
 
+def forest_comparison(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """The estimates of two independently written forests for every symbol, to bound how far chance can move one."""
+    return compare_forests(forest_features(spark, data_dir), trees)
+
+
+def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, held-out R² of a forecast from the last close alone and from more inputs."""
+    return cross_validate(price_bars(spark, data_dir))
+
+
 def regression_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol OLS of the close on the forest's five features, with in-sample R²."""
     return FO.ols_five_features(forest_features(spark, data_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.messages import encode_bar
 from candlewick.functions.payloads import classify_payloads, payload_bars as explode_payload_bars
-from candlewick.functions.scalars import is_nan, money_label, nan_to_null, percent_label
+from candlewick.functions.scalars import is_nan, money_label, nan_to_null, percent_label, utc_day
 from candlewick.operators import bars as B
 from candlewick.operators import forest as FO
+from candlewick.operators import history as H
 from candlewick.operators import linear as L
 from candlewick.operators import reconcile as R
 from candlewick.operators import series as S
@@ -295,3 +296,17 @@ def merge_canonical_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     download, then the landed table, then vendor payloads (rounded to 4 places, no adjusted close).
     """
     return R.merge_sources(_all_bar_sets(spark, data_dir))
+
+
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes of every symbol's whole downloaded history on the basis of its newest bar."""
+    return H.adjusted_history(read_table(spark, data_dir, "history_files"))
+
+
+def history_table_update(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the newest UTC day's downloads into the monthly history table, built from all earlier ones; per month, what changed."""
+    files = read_table(spark, data_dir, "history_files")
+    table_dir = table_dir or f"{new_run_dir(spark, 'history_table')}/bars"
+    newest = files.agg(F.max(utc_day("downloaded_at"))).first()[0]  # one date
+    H.load_downloads(files.where(utc_day("downloaded_at") < F.lit(newest)), table_dir)
+    return H.load_downloads(files.where(utc_day("downloaded_at") == F.lit(newest)), table_dir)

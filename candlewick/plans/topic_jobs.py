@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlewick.functions.messages import decode_basic, decode_demo, decode_full, to_table_columns
+from candlewick.functions.messages import decode_basic, decode_demo, decode_full, keyed_date, to_table_columns
 from candlewick.operators import bars as B
 from candlewick.operators import reconcile as R
 from candlewick.operators import topic_health as H
-from candlewick.operators.recovery import add_once, recovered_bars
-from candlewick.sources.tables import read_table, table_path
+from candlewick.operators.identify import identify_bars
+from candlewick.operators.recovery import recovered_bars
+from candlewick.sources.tables import add_once, read_table, table_path
 from candlewick.sources.topic import read_topic
 from candlewick.workspace import new_run_dir, written
 
@@ -54,7 +56,7 @@ def recover_messages(spark: SparkSession, data_dir: str, repair_dir: str | None
     """
     path = repair_dir or new_run_dir(spark, "recover_messages")
     unusable = written(H.quarantine(_status(spark, data_dir)), "quarantine")
-    repairs = add_once(recovered_bars(unusable), f"{path}/repairs")
+    repairs = add_once(recovered_bars(unusable), f"{path}/repairs", ["partition", "offset"])
     left = unusable.join(repairs, ["partition", "offset"], "left_anti")
     left.write.mode("overwrite").parquet(f"{path}/quarantine")
     return repairs
@@ -102,6 +104,28 @@ def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.topic_vs_table(topic_bars(spark, data_dir), table)
 
 
+def identified_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The landed bars without a symbol, with the symbol that their prices point to.
+
+    Those with exactly one candidate are added once, under that symbol, to the price rows at ``table_dir``.
+    """
+    rows = read_table(spark, data_dir, "price_rows")
+    found = written(identify_bars(rows, B.price_table_bars(rows), topic_bars(spark, data_dir)), "identified_bars")
+    named = found.where("symbol IS NOT NULL").select(
+        F.col("date").cast("string").alias("date"), "open", "high", "low", "close", F.lit(None).cast("double").alias("adj_close"),
+        F.lit(None).cast("long").alias("volume"), "symbol")
+    add_once(named, f"{table_dir or new_run_dir(spark, 'identified_bars')}/price_rows", ["symbol", "date", "open", "high", "low", "close"])
+    return found
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest run and partition: the records it read, unreadable and usable ones, those already gone, and whether it landed."""
+    rows = decode_full(topic(spark, data_dir), keep=["topic", "partition", "offset"])
+    keyed = F.col("symbol").isNotNull() & keyed_date("Date").isNotNull()
+    records = written(rows.select("topic", "partition", "offset", "is_corrupt", keyed.alias("keyed")), "ingest_run_report")
+    return H.ingest_runs(read_table(spark, data_dir, "offset_log"), records)
+
+
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded symbols missing from the listing, and listed symbols with no bars anywhere."""
     listings = read_table(spark, data_dir, "listings")

@@ -36,3 +36,12 @@ def read_history_csv(spark: SparkSession, path: str, symbol: str | None = None)
             for c, t in HISTORY_CSV_COLUMNS.items()]
     tag = F.col("symbol") if "symbol" in raw.columns else F.lit(symbol)
     return raw.select(*cols, tag.cast("string").alias("symbol"))
+
+
+def add_once(rows: DataFrame, table_dir: str, keys: list[str]) -> DataFrame:
+    """Append to the table at ``table_dir`` the rows whose ``keys`` are not in it yet, so that a rerun adds nothing; returns the table."""
+    spark = rows.sparkSession
+    rows.limit(0).write.mode("append").parquet(table_dir)  # makes the table on the first run
+    known = spark.read.schema(rows.schema).parquet(table_dir).select(*keys)
+    rows.join(known, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(table_dir)
+    return spark.read.schema(rows.schema).parquet(table_dir)

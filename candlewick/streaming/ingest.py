@@ -24,6 +24,7 @@ from candlewick.operators import bars as B
 from candlewick.operators import series as S
 from candlewick.operators import topic_health as H
 from candlewick.sources.jdbc import append_price_rows
+from candlewick.workspace import path_exists
 
 BUCKETS = 64
 
@@ -36,16 +37,9 @@ def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on local or remote storage (through Hadoop's FileSystem)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch folders under ``path`` as one table with a ``batch`` column, or None before the first."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.option("basePath", path).parquet(path)
 
@@ -121,7 +115,7 @@ def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> Dat
 
 def _committed_snapshots(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
     """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker), or of those before a batch."""
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)

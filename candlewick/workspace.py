@@ -34,6 +34,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/candlewick/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on local or remote storage (through Hadoop's FileSystem)."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 
