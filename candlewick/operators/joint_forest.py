@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.forest import FEATURES, forest_estimates
+from candlewick.operators.series import partition_series
 from candlewick.workspace import written
 
 
@@ -34,6 +35,7 @@ def joint_estimates(features: DataFrame, trees: int = 100, seed: int = 1) -> Dat
     along = Window.partitionBy("symbol", "tree", "feature").orderBy("value")
     all_of = Window.partitionBy("symbol", "tree", "feature")
     while True:
+        branch = partition_series(branch, ["symbol", "tree"])  # what follows needs no other shuffle
         varied = branch.groupBy("symbol", "tree").agg((F.min("y") < F.max("y")).alias("varied"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("leaf"))
         values = branch.select("symbol", "tree", "w", "y", F.posexplode("x").alias("feature", "value"))
         values = values.groupBy("symbol", "tree", "feature", "value").agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("y")).alias("wy"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.messages import TABLE_NAMES, decode_full, keyed_date
 from candlewick.functions.scalars import nan_to_null
+from candlewick.operators.series import partition_series
 from candlewick.workspace import ship_package
 
 #: Field names as the decoder knows them, by their spelling in lower case.
@@ -71,6 +72,7 @@ def recovered_bars(quarantined: DataFrame) -> DataFrame:
     ship_package(quarantined.sparkSession)
     keep = ["partition", "offset", "text"]
     rewrite = F.pandas_udf(lambda texts: texts.map(json_of_python).astype(object).where(lambda t: t.notna(), None), "string")
+    quarantined = partition_series(quarantined, ["partition", "offset"])  # few bytes, but much work for each
     as_json = decode_full(quarantined.where("text IS NOT NULL").withColumn("value", with_known_names(F.col("text"))), keep=keep, status=True)
     python = as_json.where("_not_object").select(*keep).withColumn("value", rewrite("text"))
     found = as_json.where("NOT _not_object").unionByName(decode_full(python.where("value IS NOT NULL"), keep=keep, status=True))
