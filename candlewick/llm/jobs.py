@@ -70,7 +70,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity digest of every document, with its likeness to an edited copy and to the next document."""
-    return digest_documents(_table(spark, data_dir, "documents"))
+    digits = {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return digest_documents(_table(spark, data_dir, "documents")).withColumns(digits)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from candlewick.llm.batches import in_slices
 from candlewick.workspace import ship_package
 
 CACHED_WORDS = 300_000  # about 60 MB
+CACHED_CHARS = 40  # longer words, such as whole texts in scripts without spaces, are not remembered
 GROUP_TOKENS = 1 << 20
 SLICE_CHARS = 1 << 20
 #: A plain letter or digit, then any ASCII punctuation but the apostrophe. Letters that normalisation may turn into a
@@ -29,8 +30,8 @@ class WordTokenizer:
     """Token ids as little-endian uint32 bytes, from a vocabulary that ignores case and white space and whose tokens
     never join a letter or digit with the punctuation after it (contractions excepted).
 
-    Each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` of them. Words count as the
-    same in any case and before any punctuation.
+    Each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` of at most ``CACHED_CHARS``. Words
+    count as the same in any case and before any punctuation.
     """
 
     def __init__(self, vocabulary: str):
@@ -56,6 +57,9 @@ class WordTokenizer:
                 encoded = self.encode_batch(missing, add_special_tokens=False)
                 self.known.update(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
             out.append(b"".join(map(self.known.__getitem__, words)))
+            for word in missing:
+                if len(word) > CACHED_CHARS:
+                    del self.known[word]
         return b"".join(out)
 
     @staticmethod

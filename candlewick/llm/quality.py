@@ -9,6 +9,7 @@ heuristics' measurements, so it also judges documents on which the heuristics ab
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,13 +42,25 @@ VOTES = {
 BELIEF = ((0.25, 0.1, 0.65), (0.0005, 0.05, 0.9495))
 _SYMBOLS = np.frombuffer(b"!*#$%&|<>{}[]=~^_\\", np.uint8)
 
+# Scripts written without spaces: Chinese and Japanese words have about two characters, Thai, Lao, Burmese and Khmer ones
+# about five. As in spaced text, punctuation belongs to the word beside it.
+_SHORT, _LONG = r"\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF", r"\u0E01-\u0EFF\u1000-\u109F\u1780-\u17FF"
+_MARKS = r"[\u2010-\u2027\u3001-\u301F\uFF01-\uFF0F\uFF1A-\uFF20\uFF5F-\uFF65!-/:-?]*"
+_UNSPACED = re.compile(f"[{_SHORT}{_LONG}]")
+_WORDS = re.compile(rf"{_MARKS}(?:[{_SHORT}]{{1,2}}|[{_LONG}]{{1,5}}){_MARKS}|[^\s{_SHORT}{_LONG}]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text; where a script has no spaces, pieces as long as its words are."""
+    return _WORDS.findall(text) if _UNSPACED.search(text) else text.split()
+
 
 def measure(text: str) -> list[float]:
     """The heuristics' measurements of one text, in the order of ``MEASURES``; all of them need the whole text."""
     raw = text.encode()
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     upper, lower = counts[65:91].sum(), counts[97:123].sum()
-    words = text.split()
+    words = words_of(text)
     lines = [line for line in text.split("\n") if line.strip()]
     n = max(1, len(words))
     distinct = set(words)
