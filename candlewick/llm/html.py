@@ -37,7 +37,7 @@ TOKENS = (
     "nav navigation menu navbar breadcrumb breadcrumbs toc pagination pager tabs",
     "ad ads advert advertisement sponsor sponsored promo promotion banner adsense",
     "cookie cookies consent notice alert gdpr popup modal overlay newsletter subscribe signup login",
-    "comment comments reply replies respond discussion disqus thread",
+    "comment comments commentlist commentform reply replies respond discussion disqus thread",
     "sidebar aside widget related recommended share social tags meta byline author",
     "header masthead top footer bottom copyright legal",
 )
@@ -54,7 +54,7 @@ class Page:
         self._text: list[str] = []
         at, linked, ends = 0, 0, {}
         while m := _MARKUP.search(html, at):
-            self._text.append(html[at:m.start()])
+            self._text.append(unescape(html[at:m.start()]))  # a reference never goes on behind a tag
             if linked:
                 self.links[self._open[-1][1]] += m.start() - at
             at = m.end()
@@ -80,11 +80,11 @@ class Page:
                 self._end(tag) if m[1] else self._begin(tag, m[3])
             elif tag in ("br", "hr", "img", "input"):
                 self._text.append(" ")
-        self._text.append(html[at:])
+        self._text.append(unescape(html[at:]))
         self._flush()
 
     def _flush(self) -> None:
-        text = " ".join(unescape("".join(self._text)).split())
+        text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
             self.blocks.append((self._open[-1][1], text))
