@@ -126,3 +126,18 @@ def trend_breadth(labelled: DataFrame) -> DataFrame:
     )
     total = F.col("up") + F.col("down")
     return agg.select("date", "up", "down", total.alias("symbols"), (F.col("up") / total).alias("up_share"))
+
+
+def trend_backtest(bars: DataFrame) -> DataFrame:
+    """Per symbol, what 1 grows to when held throughout and when invested only after 'Up' bars, with the moves behind both.
+
+    A move is a bar's return; its signal is the trend label of the bar before, which is known by then.
+    """
+    labelled = with_trend(with_returns(bars.select("symbol", "date", "close")))
+    signal = F.coalesce(F.lag("trend").over(by_date()) == "Up", F.lit(False))
+    moves = labelled.select("symbol", "ret", F.when(signal, F.col("ret")).alias("up_ret"))
+    growth = lambda c: F.coalesce(F.product(1 + F.col(c)), F.lit(1.0))
+    return moves.groupBy("symbol").agg(
+        F.count("ret").alias("moves"), F.count_if(F.col("ret") > 0).alias("rises"),
+        F.count("up_ret").alias("up_moves"), F.count_if(F.col("up_ret") > 0).alias("up_rises"),
+        growth("ret").alias("hold_growth"), growth("up_ret").alias("trend_growth"))

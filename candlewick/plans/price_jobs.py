@@ -16,14 +16,16 @@ from candlewick.functions.messages import encode_bar
 from candlewick.operators import bars as B
 from candlewick.operators import forest as FO
 from candlewick.operators import linear as L
+from candlewick.operators import market_model as M
 from candlewick.operators import quality as Q
 from candlewick.operators import series as S
 from candlewick.operators import summary as SU
 from candlewick.operators.cross_validation import cross_validated_fit as cross_validate
 from candlewick.operators.joint_forest import compare_forests
+from candlewick.operators.peers import closest_peers
 from candlewick.operators.regression import fit_least_squares
 from candlewick.sources.tables import read_table
-from candlewick.workspace import new_run_dir
+from candlewick.workspace import new_run_dir, written
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,16 @@ def trend_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.trend_breadth(trend_full_history(spark, data_dir))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether following the Up/Down trend would have beaten holding, over each symbol's whole history."""
+    return S.trend_backtest(price_bars(spark, data_dir))
+
+
+def symbol_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every symbol the five others whose daily moves are most alike."""
+    return closest_peers(price_bars(spark, data_dir))
+
+
 def price_summary(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Latest close, one-day change and period range over the newest ``n`` bars of each symbol."""
     return SU.price_summary(price_bars(spark, data_dir), n)
@@ -154,6 +166,21 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested
 
 
+def market_forecast(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Next-close forecasts for the newest fifth of all dates and for every symbol's newest bar, from one model of the market.
+
+    The model learns from the bars before those dates and is saved in the run's folder as ``model``;
+    ``PipelineModel.load`` gives it back to ``forecast_market``.
+    """
+    rows = written(M.market_rows(price_bars(spark, data_dir)), "market_rows")
+    until = M.held_out_from(rows)
+    model = M.fit_market_model(rows, until) if until else None
+    if model is None:
+        return spark.createDataFrame([], "symbol string, date date, prediction double, last_close double, actual double")
+    model.save(f"{run_dir or new_run_dir(spark, 'market_forecast')}/model")
+    return M.forecast_market(model, rows.where((F.col("date") >= F.lit(until)) | F.col("next_date").isNull()))
+
+
 MODEL_DDL = ("symbol string, slope double, intercept double, n_train int, r2 double, fitted_at timestamp, run_id string")
 
 

@@ -11,6 +11,7 @@ from candlewick.operators import reconcile as R
 from candlewick.operators import topic_health as H
 from candlewick.operators.identify import identify_bars
 from candlewick.operators.recovery import recovered_bars
+from candlewick.operators.versions import bar_versions as versions_of
 from candlewick.sources.tables import add_once, read_table, table_path
 from candlewick.sources.topic import read_topic
 from candlewick.workspace import new_run_dir, written
@@ -148,3 +149,10 @@ def backfill(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
 def backfill_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the price table from the whole topic into a new run folder and return it."""
     return backfill(spark, data_dir, f"{new_run_dir(spark, 'backfill_price_table')}/price_rows")
+
+
+def bar_versions(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every version of each topic bar with the time it was current, written to a table that ``bars_as_of`` reads."""
+    path = f"{run_dir or new_run_dir(spark, 'bar_versions')}/versions"
+    versions_of(B.keyed_records(topic(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
