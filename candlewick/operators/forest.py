@@ -30,8 +30,10 @@ def forest_features(bars: DataFrame, keys: Keys = SYMBOL, lookback: int = 30, mi
     previous close are 0 (a 0/0 return); a nonzero close after 0 stays.
     """
     ship_package(bars.sparkSession)
-    cut = newest_n(partition_series(bars.select(*keys, "date", "open", "high", "low", "close", "volume"), keys),
-                   lookback, keys)
+    rows = bars.select(*keys, "date", "open", "high", "low", "close", "volume", F.xxhash64(*keys).alias("_at"))
+    # The cut happens on both sides of its own small shuffle, by a key that Spark can't take for the series'
+    # own: the few rows left are then spread over all tasks.
+    cut = partition_series(newest_n(rows, lookback, ("_at", *keys)).drop("_at"), keys)
     cut = cut.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_n") >= min_bars)
     w = by_date(keys)
     staged = cut.withColumn("ma_5", five_bar_mean(keys)).withColumn("_prev", F.lag("close").over(w))

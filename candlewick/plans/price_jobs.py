@@ -23,7 +23,7 @@ from candlewick.operators import summary as SU
 from candlewick.operators.cross_validation import cross_validated_fit as cross_validate
 from candlewick.operators.joint_forest import compare_forests
 from candlewick.operators.peers import closest_peers
-from candlewick.operators.regression import fit_least_squares
+from candlewick.operators.regression import fit_least_squares, r2_score
 from candlewick.sources.tables import read_table
 from candlewick.workspace import new_run_dir, written
 
@@ -255,6 +255,19 @@ def pooled_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
         "r2 double, n bigint")
 
 
+def pooled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well one least-squares model of the close for all symbols explains the rows that it learned from and those of
+    the newest fifth of dates, which it has not seen: (part, r2, n). Empty if all rows have the same date."""
+    rows = written(forest_features(spark, data_dir), "forest_features")
+    until = M.held_out_from(rows)
+    parts = {"train": rows.where(F.col("date") < F.lit(until)), "test": rows.where(F.col("date") >= F.lit(until))}
+    scores = []
+    if parts["train"].take(1):
+        model = fit_least_squares(parts["train"], list(FO.FEATURES), "close")
+        scores = [(name, float(r2_score(model, part, list(FO.FEATURES), "close")), part.count()) for name, part in parts.items()]
+    return spark.createDataFrame(scores, "part string, r2 double, n bigint")
+
+
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: history span and gaps, and whether the linear model and the forest can be fitted."""
     bars = price_bars(spark, data_dir)

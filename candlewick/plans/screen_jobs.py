@@ -9,8 +9,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import normalize_columns
 from candlewick.functions.messages import encode_bar
-from candlewick.functions.payloads import classify_payloads, payload_bars as explode_payload_bars
+from candlewick.functions.payloads import classify_payloads, newest_entries, payload_bars as explode_payload_bars
 from candlewick.functions.scalars import is_nan, money_label, nan_to_null, percent_label, utc_day
 from candlewick.operators import bars as B
 from candlewick.operators import forest as FO
@@ -72,12 +73,11 @@ def payload_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_bars(spark: SparkSession, data_dir: str, classified: DataFrame | None = None) -> DataFrame:
     """Each analytics request's newest days_to_show payload bars, keyed by request_id."""
     classified = classified if classified is not None else _classified(spark, data_dir)
-    requests = _analytics_requests(spark, data_dir).select("request_id", "days_to_show", "show_volume")
-    bars = explode_payload_bars(classified).join(requests, "request_id")
-    # A request has one symbol; keying by both lets the per-request summary and forest reuse this
-    # partitioning, which is explicit so the forest's Python workers all get series.
-    keys = ("request_id", "symbol")
-    return S.newest_n(S.partition_series(bars, keys), F.col("days_to_show"), keys=keys)
+    requests = _analytics_requests(spark, data_dir).where("days_to_show > 0").select("request_id", "days_to_show", "show_volume")
+    # A payload may hold years of days for a request that shows a month: they are cut before they become rows.
+    asked = classified.where("kind IS NULL").select("request_id", "symbol", "kind", "series").join(requests, "request_id")
+    return explode_payload_bars(asked.withColumn("series", newest_entries(F.col("series"), F.col("days_to_show"))),
+                                keep=["days_to_show", "show_volume"])
 
 
 def ohlc_of(request_bars: DataFrame) -> DataFrame:
@@ -124,9 +124,14 @@ def request_forest_estimate(spark: SparkSession, data_dir: str, trees: int = 100
 # ---- downloaded histories ----------------------------------------------------------------------
 
 
+def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all downloads, whichever way the vendor's client wrote their column names."""
+    return normalize_columns(read_table(spark, data_dir, "history_files"))
+
+
 def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical bars from downloads: one per (symbol, day), the latest download winning."""
-    return B.history_bars(read_table(spark, data_dir, "history_files"))
+    return B.history_bars(downloads(spark, data_dir))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     asked = read_table(spark, data_dir, "dashboard_requests").where("screen = 'history'").select(
         "request_id", "symbol", F.to_date("start_date").alias("first"), F.to_date("end_date").alias("end")).where("first < end")
-    delivered = read_table(spark, data_dir, "history_files").select(F.col("download_id").alias("request_id")).distinct()
+    delivered = downloads(spark, data_dir).select(F.col("download_id").alias("request_id")).distinct()
     asked = asked.join(delivered.withColumn("delivered", F.lit(True)), "request_id", "left")
     days = asked.select("symbol", "delivered", F.explode(F.sequence("first", F.date_sub("end", 1))).alias("day"))
     missing = days.groupBy("symbol", "day").agg(F.max("delivered").alias("delivered")).where("delivered is null")
@@ -154,7 +159,7 @@ def bars_in_range(spark: SparkSession, data_dir: str, symbols: tuple[str, ...] =
 
     The symbol and date predicates are also applied to the raw rows so they reach the Parquet scan.
     """
-    files = read_table(spark, data_dir, "history_files")
+    files = downloads(spark, data_dir)
     files = files.where(F.col("symbol").isin(list(symbols))
                         & (F.col("date") >= F.lit(start).cast(files.schema["date"].dataType))
                         & (F.col("date") < F.lit(end).cast(files.schema["date"].dataType)))
@@ -165,7 +170,7 @@ def bars_in_range(spark: SparkSession, data_dir: str, symbols: tuple[str, ...] =
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per download, the drawn price line (adjusted close if the download has it) and volume."""
-    files = read_table(spark, data_dir, "history_files")
+    files = downloads(spark, data_dir)
     has_adj = F.max(F.col("adj_close").isNotNull().cast("int")).over(Window.partitionBy("download_id")) == 1
     return files.select(
         "download_id", "symbol", F.col("date").cast("date").alias("date"),
@@ -175,7 +180,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded row as a JSON bar message (no deduplication)."""
-    files = read_table(spark, data_dir, "history_files")
+    files = downloads(spark, data_dir)
     day = F.col("date").cast("date")
     value = encode_bar(F.col("symbol"), day, F.col("open"), F.col("high"), F.col("low"), F.col("close"),
                        F.col("adj_close"), F.col("volume"))
@@ -198,7 +203,7 @@ def publish_history_messages(spark: SparkSession, data_dir: str, topic_path: str
 def _download_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded rows as series keyed by download, with the completeness rule of the history screen:
     OHLCV present and not NaN, and adj_close too when the download has any adjusted close."""
-    files = read_table(spark, data_dir, "history_files").select(
+    files = downloads(spark, data_dir).select(
         F.col("download_id").alias("request_id"), "symbol", F.col("date").cast("date").alias("date"),
         "open", "high", "low", "close", "adj_close", "volume")
     # A download holds one symbol; the same keys as the model's windows keep one partitioning.
@@ -300,12 +305,12 @@ def merge_canonical_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted closes of every symbol's whole downloaded history on the basis of its newest bar."""
-    return H.adjusted_history(read_table(spark, data_dir, "history_files"))
+    return H.adjusted_history(downloads(spark, data_dir))
 
 
 def history_table_update(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load the newest UTC day's downloads into the monthly history table, built from all earlier ones; per month, what changed."""
-    files = read_table(spark, data_dir, "history_files")
+    files = downloads(spark, data_dir)
     table_dir = table_dir or f"{new_run_dir(spark, 'history_table')}/bars"
     newest = files.agg(F.max(utc_day("downloaded_at"))).first()[0]  # one date
     H.load_downloads(files.where(utc_day("downloaded_at") < F.lit(newest)), table_dir)

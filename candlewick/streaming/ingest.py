@@ -37,6 +37,15 @@ def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<folder>/<prefix>=<number>``, ascending."""
+    if not path_exists(spark, folder):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [status.getPath().getName() for status in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{prefix}="))
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch folders under ``path`` as one table with a ``batch`` column, or None before the first."""
     if not path_exists(spark, path):
@@ -44,6 +53,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(path)
 
 
+def read_batches_after(spark: SparkSession, path: str, after: int, schema: str) -> DataFrame | None:
+    """The batch folders under ``path`` numbered above ``after``, or None without any; older ones are not opened."""
+    folders = [f"{path}/batch={k}" for k in _numbered(spark, path, "batch") if k > after]
+    return spark.read.schema(f"{schema}, batch bigint").option("basePath", path).parquet(*folders) if folders else None
+
+
 # ---- append ingest -------------------------------------------------------------------------------
 
 
@@ -115,17 +130,16 @@ def read_landed(spark: SparkSession, table_dir: str, basic: bool = False) -> Dat
 
 def _committed_snapshots(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
     """Batch ids of the committed snapshots ``<folder>/upto=<id>`` (those with a _SUCCESS marker), or of those before a batch."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(i for i in ids if before is None or i < before)
+    ids = [k for k in _numbered(spark, folder, "upto") if path_exists(spark, f"{folder}/upto={k}/_SUCCESS")]
+    return [k for k in ids if before is None or k < before]
+
+
+def _bucket_count(spark: SparkSession, table_dir: str, buckets: int) -> int:
+    """The number of buckets that the table was begun with: ``buckets`` if it is new."""
+    layout = f"{table_dir}/layout"
+    if not path_exists(spark, f"{layout}/_SUCCESS"):
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(layout)
+    return spark.read.parquet(layout).first()["buckets"]
 
 
 def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, trend_dir: str | None = None,
@@ -135,8 +149,10 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
 
     Every ``compact_every`` batches the resolved table (and trend table) is written as a snapshot, so
     readers merge one snapshot with the few deltas after it instead of every delta ever written.
-    ``buckets`` sets how many tasks write a delta; it must stay the same for the life of a table.
+    ``buckets`` sets how many tasks write a delta; a table keeps the number it was begun with.
     """
+    buckets = _bucket_count(stream.sparkSession, table_dir, buckets)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         status = H.with_record_status(B.decoded_topic(batch)).persist()
@@ -170,6 +186,8 @@ UPSERT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close",
 UPSERT_DDL = ("symbol string, date date, open double, high double, low double, close double, adj_close double, "
               "volume bigint, src_partition int, src_offset bigint, src_ts timestamp")
 
+TREND_DDL = "symbol string, date date, close double, trend string"
+
 
 def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
                  only: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -185,9 +203,9 @@ def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
     if snapshots:
         parts.append(spark.read.option("basePath", f"{table_dir}/base/upto={upto}")
                      .parquet(f"{table_dir}/base/upto={upto}"))
-    deltas = read_batches(spark, f"{table_dir}/delta")
+    deltas = read_batches_after(spark, f"{table_dir}/delta", upto, f"{UPSERT_DDL}, bucket int")
     if deltas is not None:
-        parts.append(deltas.where(F.col("batch") > upto).drop("batch"))
+        parts.append(deltas.drop("batch"))
     if not parts:
         empty = spark.createDataFrame([], UPSERT_DDL)
         return empty.withColumn("bucket", _bucket()) if with_bucket else empty
@@ -214,11 +232,11 @@ def current_trends(spark: SparkSession, trend_dir: str, before: int | None = Non
     parts = []
     if snapshots:
         parts.append(spark.read.parquet(f"{trend_dir}/base/upto={upto}").withColumn("batch", F.lit(upto)))
-    batches = read_batches(spark, f"{trend_dir}/batch")
+    batches = read_batches_after(spark, f"{trend_dir}/batch", upto, TREND_DDL)
     if batches is not None:
-        parts.append(batches.where(F.col("batch") > upto))
+        parts.append(batches)
     if not parts:
-        return spark.createDataFrame([], "symbol string, date date, close double, trend string")
+        return spark.createDataFrame([], TREND_DDL)
     trends = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     trends = trends.select("symbol", "date", "close", "trend", F.col("batch").cast("long").alias("batch"))
     latest = trends.groupBy("symbol").agg(F.max("batch").alias("batch"))
