@@ -8,10 +8,9 @@ from functools import cache
 from html import unescape
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from candlewick.llm.batches import with_results
 from candlewick.llm.trees import BoostedTrees, fit_trees
 from candlewick.workspace import ship_package
 
@@ -231,12 +230,16 @@ def _training_page(rng: random.Random) -> str:
     title = f"<h1>{MARK}{words(1, 12)}</h1>"
     title = pick(title, title, title, f"<header>{title}</header>", "")
     body = title + "".join(block() + inserts() for _ in range(pick(1, 2, 4, 8, 16)))
-    main = pick(*[f"<article>{body}{some(.2, comments)}</article>"] * 5, f"<main>{body}</main>", f"<main><article>{body}</article></main>", f"<div{named('content', 'main', 'post-body', 'entry', 'article-text')}>{body}</div>",
+    # Sites also name the main text after what surrounds it ("post social-article", "article-body share").
+    mixed = lambda: f' class="{pick("post", "article", "article-body", "content", "story")} {pick("share", "social-article", "related-post", "has-sidebar", "top-story", "widget")}"'
+    if chance(.15):
+        body = f"<div{mixed()}>{body}</div>"
+    main = pick(*[f"<article{some(.2, mixed)}>{body}{some(.2, comments)}</article>"] * 5, f"<main>{body}</main>", f"<main><article>{body}</article></main>", f"<div{named('content', 'main', 'post-body', 'entry', 'article-text')}>{body}</div>",
                 f"<section{named('content', 'story')}>{body}</section>", f"<div><div>{body}</div></div>", body)
     top = pick("", f"<header>{words(1, 5)}</header>", f"<header><h2>{words(1, 4)}</h2>{nav()}</header>", f"<div{named('header', 'masthead', 'top')}>{words(1, 6)}</div>")
     foot = pick("", f"<footer>&copy; {words(1, 20)}</footer>", f"<footer><p>{prose()}</p>{nav()}</footer>", f"<div{named('footer', 'copyright', 'legal')}><p>{prose(1, 20)}</p></div>")
     page = some(.15, notice) + top + some(.7, nav) + some(.5, advert) + some(.1, form) + some(.15, sidebar) + main + some(.2, comments) + some(.2, sidebar) + some(.15, advert) + foot + some(.1, notice)
-    return f"<html><head><title>{words(1, 5)}</title></head><body>{pick(page, page, f'<div>{page}</div>')}</body></html>" if chance(.95) else page
+    return f"<html><head><title>{words(1, 5)}</title></head><body>{pick(*[page] * 5, *[f'<div>{page}</div>'] * 3, f'<form{named("form", "page")}>{page}</form>')}</body></html>" if chance(.95) else page
 
 
 @cache
@@ -272,18 +275,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by an empty line. A null or empty page, or one without main text, gives an empty text. An empty table
-    gives an empty result; other columns are ignored.
+    gives an empty result; other columns are ignored, and so is one in ``keep`` that is named ``text`` as the result is.
     """
     ship_package(pages.sparkSession)
-    model, kinds = element_model(), dict(pages.dtypes)
-    names = [id_col, *keep]
-
-    def extract(frames):
-        for frame in frames:
-            texts = []
-            for at in range(0, len(frame), 500):
-                texts += main_texts(list(frame["_html"][at:at + 500]), model)
-            yield frame[names].assign(text=texts)
-
-    columns = ", ".join(f"`{c}` {kinds[c]}" for c in names)
-    return pages.select(*names, F.col(html_col).alias("_html")).mapInPandas(extract, f"{columns}, text string")
+    model = element_model()
+    kept = [id_col, *[c for c in keep if c != "text"]]
+    return with_results(pages, kept, html_col, lambda texts: {"text": main_texts(texts, model)}, "text string")

@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 from functools import cache
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from candlewick.llm.batches import with_results
 from candlewick.workspace import ship_package
 
 #: SPDX identifier and the names under which notices refer to the licence; {v} stands for each version.
@@ -191,11 +190,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ship_package(docs.sparkSession)
 
-    def scan(frames):
-        for frame in frames:
-            found = [licences(t or "") for t in frame["_text"]]
-            yield pd.DataFrame({id_col: frame["_id"].to_numpy(), "licences": [list(dict.fromkeys(x for *_, x in f)) for f in found],
-                                "spans": [",".join(f"{x}:{a}:{b}" for a, b, x in f) for f in found]})
+    def scan(texts):
+        found = [licences(t or "") for t in texts]
+        return {"licences": [list(dict.fromkeys(x for *_, x in f)) for f in found], "spans": [",".join(f"{x}:{a}:{b}" for a, b, x in f) for f in found]}
 
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInPandas(
-        scan, f"`{id_col}` {dict(docs.dtypes)[id_col]}, licences array<string>, spans string")
+    return with_results(docs, [id_col], text_col, scan, "licences array<string>, spans string")

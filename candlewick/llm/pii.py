@@ -13,12 +13,10 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlewick.llm.batches import in_slices
+from candlewick.llm.batches import in_slices, with_results
 from candlewick.llm.trees import BoostedTrees, fit_trees
 from candlewick.workspace import ship_package
 
@@ -203,14 +201,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(docs.sparkSession)
     model = span_model()
 
-    def find(frames):
-        for frame in frames:
-            texts = [t or "" for t in frame["_text"]]
-            yield pd.DataFrame({id_col: frame["_id"].to_numpy(), "plain": [spell(plain_spans(t)) for t in texts],
-                                "spans": [spell(model.select(t)) for t in texts]})
+    def find(texts):
+        texts = [t or "" for t in texts]
+        return {"plain": [spell(plain_spans(t)) for t in texts], "spans": [spell(model.select(t)) for t in texts]}
 
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInPandas(
-        find, f"`{id_col}` {dict(docs.dtypes)[id_col]}, plain string, spans string")
+    return with_results(docs, [id_col], text_col, find, "plain string, spans string")
 
 
 def redact(text: str, spans: list[Span]) -> str:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import in_slices
+from candlewick.llm.batches import in_slices, with_results
 from candlewick.workspace import ship_package
 
 TRIGRAM_BITS = 11
@@ -245,15 +245,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     model = fit_quality(docs, text_col, **options)
 
-    def judge(frames):
-        for frame in frames:
-            out = model.judge(list(frame["_text"]))
-            out.insert(0, id_col, frame["_id"].to_numpy())
-            yield out
-
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInPandas(
-        judge, f"`{id_col}` {kind}, votes string, weak_label double, score double, kept boolean")
+    return with_results(docs, [id_col], text_col, lambda texts: model.judge(texts).to_dict("list"),
+                        "votes string, weak_label double, score double, kept boolean")
 
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

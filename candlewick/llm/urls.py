@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from candlewick.llm.batches import with_results
 from candlewick.workspace import ship_package
 
 Rule = tuple[str, str]  # (verdict, host and path, such as "example.net/en/")
@@ -79,13 +78,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     ship_package(spark)
     trie = spark.sparkContext.broadcast(RuleTrie(rules))
 
-    def judge(frames):
-        find = trie.value.find
-        for frame in frames:
-            parts = [split_url(u) for u in frame["_url"]]
-            found = [find(*p) or (None, otherwise) for p in parts]
-            yield pd.DataFrame({id_col: frame["_id"].to_numpy(), "host": [h for h, _ in parts], "path": [p for _, p in parts],
-                                "rule": pd.Series([r for r, _ in found], dtype=object), "verdict": [v for _, v in found]})
+    def judge(urls):
+        parts = [split_url(u) for u in urls]
+        found = [trie.value.find(*p) or (None, otherwise) for p in parts]
+        return {"host": [h for h, _ in parts], "path": [p for _, p in parts], "rule": [r for r, _ in found], "verdict": [v for _, v in found]}
 
-    return pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url")).mapInPandas(
-        judge, f"`{id_col}` {dict(pages.dtypes)[id_col]}, host string, path string, rule string, verdict string")
+    return with_results(pages, [id_col], url_col, judge, "host string, path string, rule string, verdict string")
