@@ -49,6 +49,17 @@ SENTENCES = {
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "public-domain": "This is free and unencumbered software released into the public domain",
 }
+#: Other wordings of these sentences, and the opening lines of full texts.
+WORDINGS = [
+    ("mit-condition", "The above copyright notice and this permission notice (including the next paragraph) shall be included in all copies or substantial portions of the Software"),
+    ("mit-free-grant", SENTENCES["mit-grant"].removesuffix(", subject to the following conditions")),
+    ("notice-Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("notice-GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("notice-GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("notice-LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("notice-LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("notice-AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+]
 #: Sentences that name a holder, whose name stands at {}.
 OPEN_SENTENCES = [
     (f"{start} {{}} {may} be used to endorse or promote products derived from this software without specific prior written permission", "bsd-names")
@@ -61,7 +72,7 @@ HEADER = "This {} is free software; you can redistribute it and/or modify it und
 PUBLISHED = "as published by the Free Software Foundation"
 #: Which sentences, in this order, make which licence. The longest sequence that fits decides.
 RULES = [
-    ("MIT", ["mit-grant", "mit-condition"]), ("MIT-0", ["mit-grant"]), ("ISC", ["isc-grant"]),
+    ("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-grant"]), ("MIT-0", ["mit-free-grant"]), ("ISC", ["isc-grant"]),
     ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]), ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-header", "apache-copy"]), ("Apache-2.0", ["apache-header"]), ("MPL-2.0", ["mpl-header"]),
@@ -69,7 +80,7 @@ RULES = [
 ]
 
 _WORD = re.compile(r"\w+")
-_BEGINNING = re.compile(r"(?:\A|\n|[.:;!?]\s)(?=[^\w\n]{0,8}(\w+)[^\w\n]{1,8}(\w+))")
+_BEGINNING = re.compile(r"(?:\A|\n|[.:;!?]\s)(?=[ \t]*+[^\w\n]{0,8}(\w+)[^\w\n]{1,8}(\w+))")
 _BOUNDARY = re.compile(r"[^\w]*?(?:[.:;!?\n]|\Z)")
 #: What else may follow a licence's name: a comma, bracket, quotation mark or dash, or a word that begins a clause.
 _CLAUSE_WORDS = ("and as at available because but by copyright except for found from if in included is licence license licences licenses on or please "
@@ -91,6 +102,7 @@ def knowledge() -> tuple[dict, dict, dict, dict]:
     """(sentences by their first two words: [(words, identifier)], longest first; rules by their first identifier, longest first;
     names of licences, longest first; patterns of sentences with a holder by their first two words)."""
     known, rules, named = dict((normalised(s), name) for name, s in SENTENCES.items()), list(RULES), {}
+    known |= {normalised(s): name for name, s in WORDINGS}
     for spdx, kind, version in HEADERS:
         for subject in ("program", "library", "software", "file", "package"):
             header = HEADER.format(subject, kind)
@@ -126,7 +138,7 @@ def knowledge() -> tuple[dict, dict, dict, dict]:
     patterns: dict = {}
     for sentence, name in OPEN_SENTENCES:
         head, tail = map(normalised, sentence.split("{}"))
-        pattern = r"\W+".join(head) + r"\W.{1,400}?\W" + r"\W+".join(tail) + r"\b"
+        pattern = r"\W+".join(head) + r"\W(?:(?!\n\s*\n).)+?\W" + r"\W+".join(tail) + r"\b"
         patterns.setdefault(head[:2], []).append((re.compile(pattern, re.IGNORECASE | re.DOTALL), name))
     return sentences, by_first, by_length, patterns
 

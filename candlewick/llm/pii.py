@@ -32,7 +32,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Proposals beyond the plain formats: numbers written in groups without a country code, card numbers with
 # other separators, addresses spelled with "(at)" and "(dot)", and addresses of eight hexadecimal groups.
-_GROUPED = re.compile(r"(?<![0-9.,/+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,6})(?:[ ./-]{1,2}[0-9]{2,6}){1,5}(?![0-9.,/-]?[0-9])")
+_GROUPED = re.compile(r"(?<![0-9.,/+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,}+)(?:[ ./-]{1,2}[0-9]{2,}+){1,5}(?![0-9.,/-]?[0-9])")
 _SPELLED = re.compile(r"[\[(] ?at ?[\])] ?([A-Za-z0-9-]{1,63}(?: ?(?:[\[(] ?dot ?[\])]|\.) ?[A-Za-z0-9-]{1,63}){1,5})", re.IGNORECASE)
 _HEX_GROUPS = re.compile(r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Fa-f:])")
 
@@ -111,7 +111,7 @@ def describe(text: str, span: Span) -> list[float]:
     return [float(kind == k) for k in range(4)] + [
         float(len(digits)), float(len(body)), float(len(groups)), float(max(groups)), float(min(groups)), float(groups[-1]),
         float(len(separators)), float("(" in separators), float("." in separators), float("/" in separators),
-        float(bool(digits) and luhn(digits)), float(bool(dated)), float("dot" in body.lower()),
+        float(bool(digits) and luhn(digits)), float(bool(dated)), float("dot" in body.lower()), float(bool(re.search("[A-Fa-f]", body))),
         float(before[-1:].isalnum() or before[-1:] in ("#", "$", "€", "£")), float(after[:1].isalnum() or after[:1] in ("%", "€")),
     ] + [float(bool(re.search(cue, before))) for cue in CUES]
 
@@ -148,16 +148,16 @@ def _examples(rng: random.Random, count: int) -> list[tuple[str, Span, int]]:
         return mark.join(number[i:i + 4] for i in range(0, 16, 4))
 
     makers = [
-        (1, lambda: (say("call", "phone", "tel", "mobile", "fax", "whatsapp"), rng.choice([f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"0{d(3)} {d(6)}", f"0{d(2)} {d(4)} {d(4)}"]))),
+        (1, lambda: (say("call", "phone", "tel", "mobile", "fax", "whatsapp"), rng.choice([f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"0{d(3)} {d(6)}", f"0{d(2)} {d(7)}", f"0{d(3)}/{d(7)}", f"0{d(2)} {d(4)} {d(4)}"]))),
         (1, lambda: (f"{word()} {word()} ", f"({d(3)}) {d(3)}-{d(4)}")),
-        (0, lambda: (say("order", "invoice", "serial", "ref", "isbn", "version", "id", "part", "total"), rng.choice([f"{d(3)}-{d(3)}-{d(4)}", f"{d(4)} {d(4)}", f"{d(2)}.{d(3)}.{d(3)}", f"{d(3)} {d(3)} {d(3)}"]))),
+        (0, lambda: (say("order", "invoice", "serial", "ref", "isbn", "version", "id", "part", "total"), rng.choice([f"{d(3)}-{d(3)}-{d(4)}", f"{d(4)} {d(4)}", f"{d(2)}.{d(3)}.{d(3)}", f"{d(3)} {d(3)} {d(3)}", f"{d(3)} {d(7)}", f"{d(2)}/{d(8)}"]))),
         (0, lambda: (f"{word()} {word()} ", rng.choice([f"20{d(2)}-{d(2)}-{d(2)}", f"{d(2)}/{d(2)}/19{d(2)}", f"{d(3)} {d(3)} {d(3)}", f"{d(4)}-{d(4)}", f"{d(2)}.{d(2)}.20{d(2)}"]))),
         (1, lambda: (say("card", "visa", "credit", "pay"), card(True))),
         (0, lambda: (say("order", "serial", "code", "id"), card(False))),
         (0, lambda: (f"{word()} {word()} ", card(False))),
         (1, lambda: (say("mail", "contact", "reach", word()), f"{word()}{rng.choice(['', '.' + word()])} {rng.choice(['(at)', '[at]', '( at )'])} {word()}{rng.choice([' (dot) ', ' [dot] ', '.'])}com")),
         (0, lambda: (say("meet", "arrive", "sold"), f"{word()} (at) {word()}. {word().title()}")),
-        (1, lambda: (say("ip", "host", "server", word()), ":".join(f"{rng.getrandbits(16):x}" for _ in range(8)))),
+        (1, lambda: (say("ip", "host", "server", word()), ":".join([f"{rng.randrange(0xa000, 0x10000):x}"] + [f"{rng.getrandbits(bits):x}" for bits in rng.choices([1, 4, 16, rng.choice([1, 16])], k=7)]))),
         (0, lambda: (say("time", "score", "code"), ":".join(d(2) for _ in range(8)))),
     ]
     out = []

@@ -42,7 +42,7 @@ def within(prints: np.ndarray, radius: int) -> np.ndarray:
 
     The bits are stored vertically: a plane holds one bit position of all fingerprints, 64 to a word. For
     every row, the planes it differs in are added to carry-save counters, which count 64 distances at
-    once; the block is abandoned as soon as every distance exceeds the radius.
+    once; a row's block is abandoned as soon as its distance from all others exceeds the radius.
     """
     n = len(prints)
     lanes = -(-n // 64)
@@ -51,12 +51,15 @@ def within(prints: np.ndarray, radius: int) -> np.ndarray:
     padded[:n] = bits
     planes = np.packbits(padded.T.copy(), axis=1, bitorder="little").view("<u8").astype(np.uint64)
     valid = np.packbits(np.arange(lanes * 64) < n, bitorder="little").view("<u8").astype(np.uint64)
-    out = np.empty((n, lanes), np.uint64)
-    rows = max(1, (1 << 16) // lanes)
-    for start in range(0, n, rows):
-        own = np.where(bits[start:start + rows], ONES, np.uint64(0))
-        counters = [np.zeros((len(own), lanes), np.uint64) for _ in range((radius + 1).bit_length())]
-        far = np.zeros((len(own), lanes), np.uint64)
+    place = np.arange(n)
+    out = np.zeros((n, lanes), np.uint64)
+    out[place, place >> 6] = np.uint64(1) << (place & 63).astype(np.uint64)  # every fingerprint is near itself
+    step = max(1, (1 << 16) // lanes)
+    for start in range(0, n, step):
+        rows = place[start:start + step]
+        own = np.where(bits[rows], ONES, np.uint64(0))
+        counters = [np.zeros((len(rows), lanes), np.uint64) for _ in range((radius + 1).bit_length())]
+        far = np.zeros((len(rows), lanes), np.uint64)
         for k in range(64):
             carry = planes[k] ^ own[:, k, None]
             for counter in counters:
@@ -64,10 +67,14 @@ def within(prints: np.ndarray, radius: int) -> np.ndarray:
                 carry &= ~counter
             far |= carry
             if k % 16 == 15:
-                over = far | _exceeds(counters, radius)
-                if ((over | ~valid) == ONES).all():
+                near = ~(far | _exceeds(counters, radius)) & valid
+                going = (near != out[rows]).any(axis=1)
+                rows, own, far, near = rows[going], own[going], far[going], near[going]
+                counters = [counter[going] for counter in counters]
+                if not len(rows):
                     break
-        out[start:start + rows] = ~over & valid
+        else:
+            out[rows] = near
     return out
 
 
