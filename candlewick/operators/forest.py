@@ -53,9 +53,9 @@ def forest_features(bars: DataFrame, keys: Keys = SYMBOL, lookback: int = 30, mi
 # rows presorted once per feature.
 
 
-def _best_splits(w: np.ndarray, y: np.ndarray, orders: np.ndarray, sorted_x: np.ndarray
+def _best_splits(w: np.ndarray, wy: np.ndarray, y: np.ndarray, orders: np.ndarray, sorted_x: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best split of every node (row of ``w``) over all features at once.
+    """Best split of every node (row of ``w``, with its total ``wy`` of w*y) over all features at once.
 
     Minimising the children's weighted squared error equals maximising
     sum_left(w*y)^2 / w_left + sum_right(w*y)^2 / w_right, because the node's total of w*y^2 is fixed.
@@ -67,11 +67,11 @@ def _best_splits(w: np.ndarray, y: np.ndarray, orders: np.ndarray, sorted_x: np.
     cw = np.cumsum(ws, axis=2)[:, :, :-1]
     cwy = np.cumsum(ws * y[orders], axis=2)[:, :, :-1]
     tw = w.sum(1)[:, None, None]
-    twy = (w @ y)[:, None, None]
+    twy = wy[:, None, None]
     rw, rwy = tw - cw, twy - cwy
     valid = (sorted_x[:, 1:] > sorted_x[:, :-1])[None] & (cw > 0) & (rw > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(valid, cwy * cwy / cw + rwy * rwy / rw, -np.inf).reshape(a, -1)
+        gain = np.where(valid, cwy * cwy / cw + rwy * rwy / rw, -np.inf).reshape(a, k * (n - 1))
     flat = np.argmax(gain, axis=1)
     return gain[np.arange(a), flat], flat // (n - 1), flat % (n - 1)
 
@@ -95,12 +95,16 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> np.ndarra
     while len(tree_of):
         w = weights[tree_of] * member
         inbag = w > 0
-        value = (w @ yc) / w.sum(1)
+        wy = w @ yc
+        value = wy / w.sum(1)
         ymax = np.where(inbag, yc, -np.inf).max(1)
         ymin = np.where(inbag, yc, np.inf).min(1)
         perm = rng.permutation(k)
-        gain, pick, pos = _best_splits(w, yc, orders[perm], sorted_x[perm])
-        leaf = (inbag.sum(1) < 2) | (ymax == ymin) | ~np.isfinite(gain)
+        leaf = (inbag.sum(1) < 2) | (ymax == ymin)
+        searched = np.flatnonzero(~leaf)  # about half of all nodes are leaves and need no search
+        pick, pos = np.zeros((2, len(leaf)), dtype=int)
+        gain, pick[searched], pos[searched] = _best_splits(w[searched], wy[searched], yc, orders[perm], sorted_x[perm])
+        leaf[searched] = ~np.isfinite(gain)
         done = np.flatnonzero(leaf)
         np.add.at(pred, tree_of[done], member[done] * value[done][:, None])
         split = np.flatnonzero(~leaf)

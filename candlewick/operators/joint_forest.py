@@ -1,59 +1,69 @@
-"""A second random forest, grown for all symbols at once by Spark aggregates.
+"""A second random forest, which estimates nothing but each symbol's newest training row.
 
 It shares no code with the forest in ``forest.py``, so the two can check each other. To estimate one row only
-the branch that the row falls into matters, so of each tree just that branch is grown: every level finds the
-best split of all open branches in one aggregation and keeps the rows on the asked row's side.
+the branch that the row falls into matters, so of each tree just that branch is grown. Spark deals the symbols
+out; for each, a table of which rows lie below which cut turns the search of a level, in all trees at once,
+into two matrix products.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.forest import FEATURES, forest_estimates
 from candlewick.operators.series import partition_series
-from candlewick.workspace import written
+from candlewick.workspace import ship_package, written
 
 
-def joint_estimates(features: DataFrame, trees: int = 100, seed: int = 1) -> DataFrame:
-    """(symbol, estimate): the mean over ``trees`` regression trees of the close for each symbol's newest training row.
+def branch_estimate(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> float:
+    """The mean over ``trees`` regression trees of ``y`` for the last row of ``x``.
 
-    A tree is grown on as many rows as the symbol has, drawn with replacement by a hash of symbol, tree and
-    draw, and splits on any feature by least squared error until its closes are equal or its rows can't be told
-    apart.
+    A tree is grown on as many rows as there are, drawn with replacement, and splits on any feature by least
+    squared error until its values are equal or its rows can't be told apart.
     """
-    whole = Window.partitionBy("symbol")
-    rows = features.select("symbol", "date", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("x"), "close")
-    rows = rows.select("symbol", "x", "close", F.row_number().over(whole.orderBy("date")).alias("row"), F.count(F.lit(1)).over(whole).alias("n"),
-                       F.max_by("x", "date").over(whole).alias("asked"), F.avg("close").over(whole).alias("middle"))
-    rows = written(rows, "forest_rows")
-    draws = rows.select("symbol", "row", "n", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    draws = draws.select("symbol", "tree", (F.pmod(F.xxhash64("symbol", "tree", "row", F.lit(seed)), "n") + 1).cast("int").alias("row"))
-    weights = draws.groupBy("symbol", "tree", "row").agg(F.count(F.lit(1)).alias("w"))
-    branch = weights.join(rows, ["symbol", "row"]).select("symbol", "tree", "w", "x", "asked", (F.col("close") - F.col("middle")).alias("y"))
-    branch, leaves = written(branch, "forest_branches"), None
-    along = Window.partitionBy("symbol", "tree", "feature").orderBy("value")
-    all_of = Window.partitionBy("symbol", "tree", "feature")
-    while True:
-        branch = partition_series(branch, ["symbol", "tree"])  # what follows needs no other shuffle
-        varied = branch.groupBy("symbol", "tree").agg((F.min("y") < F.max("y")).alias("varied"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("leaf"))
-        values = branch.select("symbol", "tree", "w", "y", F.posexplode("x").alias("feature", "value"))
-        values = values.groupBy("symbol", "tree", "feature", "value").agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("y")).alias("wy"))
-        left, left_y = F.sum("w").over(along), F.sum("wy").over(along)
-        right, right_y = F.sum("w").over(all_of) - left, F.sum("wy").over(all_of) - left_y
-        cuts = values.select("symbol", "tree", "feature", ((F.col("value") + F.lead("value").over(along)) / 2).alias("cut"),
-                             (left_y * left_y / left + F.when(right > 0, right_y * right_y / right)).alias("gain"))
-        best = cuts.where("cut IS NOT NULL").groupBy("symbol", "tree").agg(F.max_by(F.struct("feature", "cut"), F.struct("gain", F.xxhash64("tree", "feature"))).alias("split"))
-        state = varied.join(best, ["symbol", "tree"], "left").withColumn("split", F.when(F.col("varied"), F.col("split"))).drop("varied")
-        side = lambda x: F.element_at(x, F.col("split.feature") + 1) <= F.col("split.cut")
-        level = written(branch.join(state, ["symbol", "tree"]).where(F.col("split").isNull() | (side("x") == side("asked"))), "forest_branches")
-        done = level.where("split IS NULL").select("symbol", "tree", "leaf").distinct()
-        leaves = done if leaves is None else leaves.union(done)
-        branch = level.where("split IS NOT NULL").drop("split", "leaf")
-        if branch.isEmpty():
-            break
-    middles = rows.groupBy("symbol").agg(F.first("middle").alias("middle"))
-    return leaves.groupBy("symbol").agg(F.avg("leaf").alias("leaf")).join(middles, "symbol").select("symbol", (F.col("leaf") + F.col("middle")).alias("estimate"))
+    rng = np.random.default_rng(seed)
+    (n, k), middle = x.shape, y.mean()
+    y = y - middle
+    below = x[:, :, None] <= x.T[None]  # row, feature, cut: is the row's value at most that of the cut's row
+    sides = below.reshape(n, k * n).astype(float)
+    open_rows = rng.multinomial(n, np.full(n, 1 / n), size=trees).astype(float)  # how often each tree drew each row
+    leaves = []
+    while len(open_rows):
+        drawn, total, total_y = open_rows > 0, open_rows.sum(1), open_rows @ y
+        varied = np.where(drawn, y, -np.inf).max(1) > np.where(drawn, y, np.inf).min(1)
+        left, left_y = open_rows @ sides, (open_rows * y) @ sides
+        right, right_y = total[:, None] - left, total_y[:, None] - left_y
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where((left > 0) & (right > 0), left_y ** 2 / left + right_y ** 2 / right, -np.inf).reshape(-1, k, n)
+        best = gain.max(2)
+        grows = varied & np.isfinite(best.max(1))
+        leaves.append((total_y / total)[~grows])
+        open_rows, drawn, gain, best = open_rows[grows], drawn[grows], gain[grows], best[grows]
+        # Features that split equally well take turns by chance.
+        feature = np.argmax((best == best.max(1, keepdims=True)) * (1 + rng.random(best.shape)), axis=1)
+        row = np.argmax(gain[np.arange(len(gain)), feature], axis=1)
+        is_left, values = below[:, feature, row].T, x.T[feature]
+        low = np.where(drawn & is_left, values, -np.inf).max(1)
+        high = np.where(drawn & ~is_left, values, np.inf).min(1)
+        asked = values[:, -1]
+        goes_left = (asked <= low) | ((asked < high) & (asked <= low / 2 + high / 2))
+        open_rows = open_rows * (is_left == goes_left[:, None])
+    return float(np.concatenate(leaves).mean() + middle)
+
+
+def joint_estimates(features: DataFrame, trees: int = 100, seed: int = 1) -> DataFrame:
+    """(symbol, estimate): a forest's estimate of the close for each symbol's newest training row (see ``branch_estimate``)."""
+    def estimate(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        found = branch_estimate(rows[list(FEATURES)].to_numpy(float), rows["close"].to_numpy(float), trees, int(rows["seed"].iloc[0]))
+        return pd.DataFrame({"symbol": rows["symbol"].iloc[:1], "estimate": [found]})
+
+    ship_package(features.sparkSession)
+    seeded = features.withColumn("seed", F.abs(F.xxhash64("symbol", F.lit(seed)) % (1 << 62)))
+    return partition_series(seeded, ["symbol"]).groupBy("symbol").applyInPandas(estimate, "symbol string, estimate double")
 
 
 def compare_forests(features: DataFrame, trees: int = 100) -> DataFrame:
