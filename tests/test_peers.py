@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from candlewick.operators.peers import closest_peers
+from candlewick.operators.peers import block_peers, closest_peers, price_moves
 
 
 def market() -> dict[str, dict[date, float | None]]:
@@ -69,3 +71,29 @@ def test_peers_equal_a_comparison_of_every_pair(spark, block):
 
 def test_no_bars_no_peers(spark):
     assert closest_peers(spark.createDataFrame([], "symbol string, date date, close double")).count() == 0
+
+
+def test_series_are_copied_as_often_in_a_larger_market(spark):
+    days = [date(2024, 1, 1) + timedelta(days=k) for k in range(32)]
+    copies = []
+    for symbols in (20, 60):
+        rng = random.Random(symbols)
+        bars = spark.createDataFrame([(f"S{s}", d, 5 + rng.random()) for s in range(symbols) for d in days], "symbol string, date date, close double")
+        peers = closest_peers(bars, block_symbols=5, most_blocks=4)
+        copies.append(int(re.search(r"pmod\(xxhash64\(symbol#\d+, 42\), (\d+)", peers._jdf.queryExecution().optimizedPlan().toString())[1]))
+        assert peers.count() == 5 * symbols
+    assert copies == [4, 4]
+
+
+@pytest.mark.parametrize("at_once", [2, 3, 256])
+def test_steps_within_a_block_find_the_same_peers(spark, at_once):
+    closes = {s: series for s, series in market().items() if s not in ("STILL", "YOUNG", "ODD")}
+    bars = spark.createDataFrame([(s, d, c) for s, series in closes.items() for d, c in series.items()], "symbol string, date date, close double")
+    moves = price_moves(bars).toPandas().sort_values(["symbol", "span"]).groupby("symbol")
+    series = pd.DataFrame({"symbol": list(moves.groups), "spans": [g["span"].to_numpy() for _, g in moves], "moves": [g["move"].to_numpy() for _, g in moves]})
+    want = {s: [p for p, *_ in peers] for s, peers in plain_peers(closes).items() if peers}
+    odd, even = series[1::2], series[::2]
+    halves = pd.concat([block_peers(odd, None, 5, at_once), block_peers(even, None, 5, at_once), block_peers(odd, even, 5, at_once)])
+    for got in (block_peers(series, None, 5, at_once), halves):
+        got = got.sort_values(["rounded", "peer"], ascending=[False, True]).groupby("symbol")["peer"].apply(lambda p: list(p[:5]))
+        assert got.to_dict() == want
