@@ -142,6 +142,12 @@ def _bucket_count(spark: SparkSession, table_dir: str, buckets: int) -> int:
     return spark.read.parquet(layout).first()["buckets"]
 
 
+def record_outcomes(batch: DataFrame) -> DataFrame:
+    """The decoded records of a batch with their status, as small as they can be held: only those that give no keyed bar keep their text."""
+    status = H.with_record_status(B.decoded_topic(batch))
+    return status.withColumn("value", F.when(~F.col("keyed"), F.col("value"))).drop("Date", "is_corrupt", "_not_object")
+
+
 def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, trend_dir: str | None = None,
                      available_now: bool = False, compact_every: int = 10, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge each batch into the bar table by (symbol, day), newest record winning; records that give no
@@ -155,14 +161,14 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = H.with_record_status(B.decoded_topic(batch)).persist()
+        status = record_outcomes(batch).persist()
         try:
             # Winners are one row per key, so spreading them by bucket is cheap and gives one file per
             # bucket instead of one per bucket per task.
             winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket(buckets=buckets))
             (winners.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{table_dir}/delta/batch={batch_id}"))
-            H.quarantine(status).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+            H.quarantine(status.where(~F.col("keyed"))).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
         finally:
             status.unpersist()
         if trend_dir:

@@ -103,3 +103,8 @@ def test_backfill_rerun_replaces(spark, sf001, scratch_dir):
     first = T.backfill(spark, sf001, out).count()
     second = T.backfill(spark, sf001, out).count()
     assert first == second == pq.read_metadata(os.path.join(sf001, "bar_messages.parquet")).num_rows
+
+
+def test_only_records_without_a_bar_are_held_with_their_text(spark, sf001):
+    held = I.record_outcomes(T.topic(spark, sf001))
+    assert held.where("keyed AND value IS NOT NULL").isEmpty() and not held.where("NOT keyed AND value IS NOT NULL").isEmpty()
