@@ -7,6 +7,8 @@ a symbol that carries a third of the rows is still spread over its many days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,25 +74,32 @@ def keyed_records(topic: DataFrame) -> DataFrame:
 
 def keyed_from_decoded(decoded: DataFrame) -> DataFrame:
     """The keyed records of a decoded topic (see ``decoded_topic``), with table column names."""
-    d = decoded.where(F.col("symbol").isNotNull() & F.col("day").isNotNull())
-    return d.select(
+    return with_table_names(decoded.where(F.col("symbol").isNotNull() & F.col("day").isNotNull()))
+
+
+def with_table_names(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of a decoded topic with table column names and NaN as NULL, and the ``keep`` columns."""
+    return decoded.select(
         "symbol", F.col("day").alias("date"),
         *[nan_to_null(F.col(f"`{src}`")).alias(dst) for src, dst in
           [("Open", "open"), ("High", "high"), ("Low", "low"), ("Close", "close"), ("Adj Close", "adj_close")]],
-        F.col("Volume").alias("volume"), "partition", "offset", "timestamp", "value",
+        F.col("Volume").alias("volume"), "partition", "offset", "timestamp", "value", *keep,
     )
 
 
-def newest_per_key(keyed: DataFrame) -> DataFrame:
-    """Per (symbol, date) the newest record: greatest timestamp, then partition, then offset."""
+def newest_per_key(keyed: DataFrame, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Per (symbol, date) and further ``keys`` the newest record: greatest timestamp, then partition, then offset.
+
+    The ``keep`` columns of that record follow its bar.
+    """
     winner = F.max(F.struct(
         F.col("timestamp").alias("src_ts"), F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"), *[F.col(c) for c in BAR_COLUMNS],
+        F.col("offset").alias("src_offset"), *[F.col(c) for c in [*BAR_COLUMNS, *keep]],
     )).alias("w")
-    return (keyed.groupBy("symbol", "date").agg(winner)
-            .select("symbol", "date", *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS],
+    return (keyed.groupBy("symbol", "date", *keys).agg(winner)
+            .select("symbol", "date", *keys, *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS],
                     F.col("w.src_partition").alias("src_partition"), F.col("w.src_offset").alias("src_offset"),
-                    F.col("w.src_ts").alias("src_ts")))
+                    F.col("w.src_ts").alias("src_ts"), *[F.col(f"w.{c}").alias(c) for c in keep]))
 
 
 def topic_bars(topic: DataFrame) -> DataFrame:

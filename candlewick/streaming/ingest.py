@@ -143,9 +143,17 @@ def _bucket_count(spark: SparkSession, table_dir: str, buckets: int) -> int:
 
 
 def record_outcomes(batch: DataFrame) -> DataFrame:
-    """The decoded records of a batch with their status, as small as they can be held: only those that give no keyed bar keep their text."""
-    status = H.with_record_status(B.decoded_topic(batch))
-    return status.withColumn("value", F.when(~F.col("keyed"), F.col("value"))).drop("Date", "is_corrupt", "_not_object")
+    """What a batch of topic records gives: its newest record for each (symbol, day), marked ``keyed``, and
+    every record that gives no keyed bar, with its text.
+
+    The latter are each a group of their own, so one decode and one aggregation serve both. Copies collapse
+    before the shuffle, and the result is spread evenly whatever the sizes of the files that the batch was read from.
+    """
+    lone = F.when(~F.col("keyed"), F.monotonically_increasing_id())
+    status = H.with_record_status(B.decoded_topic(batch)).withColumn("_lone", lone)
+    rows = status.withColumn("value", F.when(~F.col("keyed"), F.col("value")))
+    outcomes = B.newest_per_key(B.with_table_names(rows, keep=["_lone", "not_json"]), keys=["_lone"], keep=["value", "not_json"])
+    return outcomes.withColumn("keyed", F.col("_lone").isNull()).drop("_lone")
 
 
 def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, trend_dir: str | None = None,
@@ -155,22 +163,24 @@ def start_bar_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, tre
 
     Every ``compact_every`` batches the resolved table (and trend table) is written as a snapshot, so
     readers merge one snapshot with the few deltas after it instead of every delta ever written.
-    ``buckets`` sets how many tasks write a delta; a table keeps the number it was begun with.
+    ``buckets`` sets how many folders a delta is spread over; a table keeps the number it was begun with.
     """
     buckets = _bucket_count(stream.sparkSession, table_dir, buckets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = record_outcomes(batch).persist()
+        outcomes = record_outcomes(batch).persist()
         try:
             # Winners are one row per key, so spreading them by bucket is cheap and gives one file per
-            # bucket instead of one per bucket per task.
-            winners = B.newest_per_key(B.keyed_from_decoded(status)).withColumn("bucket", _bucket(buckets=buckets))
-            (winners.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+            # bucket instead of one per bucket per task; only a bucket too large for one task is split.
+            winners = outcomes.where("keyed").select(*UPSERT_COLUMNS, _bucket(buckets=buckets).alias("bucket"))
+            (winners.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{table_dir}/delta/batch={batch_id}"))
-            H.quarantine(status.where(~F.col("keyed"))).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+            unusable = outcomes.where(~F.col("keyed")).withColumnsRenamed(
+                {"date": "day", "src_partition": "partition", "src_offset": "offset", "src_ts": "timestamp"})
+            H.quarantine(unusable).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
         finally:
-            status.unpersist()
+            outcomes.unpersist()
         if trend_dir:
             delta = spark.read.parquet(f"{table_dir}/delta/batch={batch_id}")
             touched = delta.select("bucket", "symbol").distinct()
@@ -219,6 +229,8 @@ def current_bars(spark: SparkSession, table_dir: str, with_bucket: bool = False,
     if only is not None:
         rows = rows.join(only, ["bucket", "symbol"], "left_semi")
     keys = ["bucket", "symbol", "date"] if with_bucket else ["symbol", "date"]
+    if len(snapshots[-1:]) + sum(k > upto for k in _numbered(spark, f"{table_dir}/delta", "batch")) == 1:
+        return rows.select(*keys, *UPSERT_COLUMNS[2:])  # a snapshot or delta by itself has each key once
     newest = F.max(F.struct("src_ts", "src_partition", "src_offset", *B.BAR_COLUMNS)).alias("w")
     return rows.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"w.{c}").alias(c) for c in B.BAR_COLUMNS],

@@ -38,6 +38,16 @@ def test_only_deltas_after_the_snapshot_are_opened(spark, scratch_dir):
     assert I.read_batches_after(spark, scratch_dir, 2, I.TREND_DDL) is None
 
 
+def test_bars_are_merged_only_where_several_batches_hold_them(spark, scratch_dir):
+    for batch in range(2):
+        row = spark.sql(f"SELECT 'AAA' symbol, DATE'2024-01-02' date, {batch}D close, {batch}L src_offset, 7 bucket")
+        (row.selectExpr("*", "1D open", "1D high", "1D low", "1D adj_close", "1L volume", "0 src_partition", "TIMESTAMP'2024-01-03 00:00:00' src_ts")
+         .write.partitionBy("bucket").parquet(f"{scratch_dir}/delta/batch={batch}"))
+        bars = I.current_bars(spark, scratch_dir)
+        assert ("Exchange" in plan_of(bars)) == (batch > 0)
+        assert [(r.symbol, r.close, r.src_offset) for r in bars.collect()] == [("AAA", batch, batch)]
+
+
 def test_a_table_keeps_its_number_of_buckets(spark, scratch_dir):
     assert [I._bucket_count(spark, scratch_dir, n) for n in (16, 64)] == [16, 16]
 

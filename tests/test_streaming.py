@@ -108,3 +108,13 @@ def test_backfill_rerun_replaces(spark, sf001, scratch_dir):
 def test_only_records_without_a_bar_are_held_with_their_text(spark, sf001):
     held = I.record_outcomes(T.topic(spark, sf001))
     assert held.where("keyed AND value IS NOT NULL").isEmpty() and not held.where("NOT keyed AND value IS NOT NULL").isEmpty()
+
+
+def test_a_batch_is_held_as_one_row_for_each_bar_and_each_record_without_one(spark):
+    # Messages made up for this test: one bar sent three times, text that is no message sent twice.
+    bar = '{"Date": "2024-01-02", "Close": %d.0, "symbol": "AAA"}'
+    texts = [bar % 1, "not a message", bar % 2, "not a message", bar % 3, None]
+    topic = spark.createDataFrame([(0, k, text and text.encode()) for k, text in enumerate(texts)], "partition int, offset bigint, value binary")
+    held = I.record_outcomes(topic.selectExpr("*", "timestamp'2024-01-03 00:00:00' AS timestamp")).collect()
+    assert sorted((r.src_offset, r.keyed, r.close, r.value and bytes(r.value)) for r in held) == [
+        (1, False, None, b"not a message"), (3, False, None, b"not a message"), (4, True, 3.0, None), (5, False, None, None)]
