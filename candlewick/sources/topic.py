@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.workspace import is_file
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -63,7 +65,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_option
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

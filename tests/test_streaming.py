@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -118,3 +119,11 @@ def test_a_batch_is_held_as_one_row_for_each_bar_and_each_record_without_one(spa
     held = I.record_outcomes(topic.selectExpr("*", "timestamp'2024-01-03 00:00:00' AS timestamp")).collect()
     assert sorted((r.src_offset, r.keyed, r.close, r.value and bytes(r.value)) for r in held) == [
         (1, False, None, b"not a message"), (3, False, None, b"not a message"), (4, True, 3.0, None), (5, False, None, None)]
+
+
+def test_a_single_landed_file_is_streamed_whatever_scheme_its_path_has(spark, scratch_dir):
+    records = pa.table({"value": [b"{}", None], "offset": pa.array([1, 2], pa.int64())})
+    pq.write_table(records, f"{scratch_dir}/topic.parquet")
+    stream = read_topic_stream(spark, f"file://{scratch_dir}/topic.parquet")
+    I.start_append_ingest(stream, f"{scratch_dir}/table", f"{scratch_dir}/ckpt", preview=False, available_now=True).awaitTermination()
+    assert I.read_landed(spark, f"{scratch_dir}/table").count() == 2
